@@ -32,9 +32,10 @@ def sessionize(
     NULL time are dropped.
 
     Stage 1 cuts local sessions inside each (user, slice) with `lag` and a
-    running sum. Stage 2 orders each user's local sessions -- at most one
-    per `gap_ms` of time span plus one per slice, whatever the number of
-    events -- and merges neighbours closer than `gap_ms`.
+    running sum. Stage 2 (`merge_intervals`) orders each user's local
+    sessions -- at most one per `gap_ms` of time span plus one per slice,
+    whatever the number of events -- and merges neighbours closer than
+    `gap_ms`.
     """
     ev = events.where(F.col(ts).isNotNull()).select(
         F.col(user).alias("_u"), F.col(ts).alias("_t"), time_bucket(ts, slice_ms).alias("_s")
@@ -48,22 +49,32 @@ def sessionize(
         .groupBy("_u", "_s", "_ls")
         .agg(F.min("_t").alias("_a"), F.max("_t").alias("_b"), F.count(F.lit(1)).alias("_n"))
     )
-    w2 = Window.partitionBy("_u").orderBy("_a")
-    run2 = Window.partitionBy("_u").orderBy("_a").rowsBetween(Window.unboundedPreceding, 0)
-    prev_end = F.lag("_b").over(w2)
+    merged = merge_intervals(
+        local.select(F.col("_u").alias(user), F.col("_a").alias("start"), F.col("_b").alias("end"), F.col("_n").alias("n")),
+        user,
+        gap_ms,
+    )
+    return merged.select(user, "start", (F.col("end") - F.col("start")).alias("duration"), "n")
+
+
+def merge_intervals(intervals: DataFrame, user: str = "user", gap_ms: int = HOUR_MS) -> DataFrame:
+    """Merge per-user activity intervals (`start`, `end`, `n` events) into sessions.
+
+    Intervals are ordered by start; one starts a new session when it begins
+    `gap_ms` or more after the latest end seen before it, and is merged
+    otherwise. Sessions of a union of event sets are exactly the merge of
+    the sessions of each set, which is what lets local or incremental
+    sessions be combined in any order.
+    """
+    before = Window.partitionBy(user).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(user).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
+    prev_end = F.max("end").over(before)
     return (
-        local.withColumn(
-            "_brk", F.when(prev_end.isNull() | (F.col("_a") - prev_end >= gap_ms), 1).otherwise(0)
-        )
-        .withColumn("_gs", F.sum("_brk").over(run2))
-        .groupBy("_u", "_gs")
-        .agg(F.min("_a").alias("start"), F.max("_b").alias("_end"), F.sum("_n").alias("n"))
-        .select(
-            F.col("_u").alias(user),
-            "start",
-            (F.col("_end") - F.col("start")).alias("duration"),
-            F.col("n").cast("bigint").alias("n"),
-        )
+        intervals.withColumn("_brk", F.when(prev_end.isNull() | (F.col("start") - prev_end >= gap_ms), 1).otherwise(0))
+        .withColumn("_gs", F.sum("_brk").over(upto))
+        .groupBy(user, "_gs")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").cast("bigint").alias("n"))
+        .drop("_gs")
     )
 
 

@@ -448,3 +448,26 @@ UNBLOCKED_PLAYS_EXACT_SQL = """
 SELECT "user", track, "timestamp" FROM plays p
 WHERE NOT EXISTS (SELECT 1 FROM blocked_tracks b WHERE b.track = p.track)
 """
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def ingest_plays(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Whole job: load the raw play files with the fixed schema, set aside
+    rows with a NULL, collapse exact repeats and write the clean table
+    (under a fresh folder of the checkpoint root unless `work` is given);
+    returns the clean table as written."""
+    from sparkrecipes.session import work_folder
+    from sparkrecipes.sources.ingest import ingest_files
+    from sparkrecipes.sources.tables import table_path
+
+    work = work or work_folder(spark, "ingest_plays")
+    result = ingest_files(spark, table_path(folder, "plays"), f"{work}/clean", f"{work}/quarantine")
+    return spark.read.parquet(result.clean)
+
+
+INGEST_PLAYS_SQL = """
+SELECT DISTINCT "user", track, "timestamp" FROM plays
+WHERE "user" IS NOT NULL AND track IS NOT NULL AND "timestamp" IS NOT NULL
+"""
