@@ -8,14 +8,26 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def dot(a: str | Column, b: str | Column) -> Column:
-    """Sum of element-wise products. The caller guarantees equal lengths."""
-    return F.aggregate(
-        F.zip_with(_col(a), _col(b), lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v
-    )
+def dot(a: str | Column, b: str | Column, length: int | None = None) -> Column:
+    """Sum of element-wise products, summed from the first element on.
+    The caller guarantees equal lengths.
+
+    With a known `length` the sum is unrolled into plain arithmetic, which
+    whole-stage code generation compiles; higher-order functions such as
+    `zip_with` are evaluated interpreted, row by row.
+    """
+    ca, cb = _col(a), _col(b)
+    if length is not None:
+        total = ca[0] * cb[0]
+        for i in range(1, length):
+            total = total + ca[i] * cb[i]
+        return total
+    return F.aggregate(F.zip_with(ca, cb, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def squared_norm(a: str | Column) -> Column:
+def squared_norm(a: str | Column, length: int | None = None) -> Column:
+    if length is not None:
+        return dot(a, a, length)
     return F.aggregate(_col(a), F.lit(0.0), lambda acc, v: acc + v * v)
 
 

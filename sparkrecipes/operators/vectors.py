@@ -10,12 +10,19 @@ from sparkrecipes.functions.vectors import cosine_from_parts, dot, squared_norm,
 
 def usable_vectors(df: DataFrame, key: str, vec: str, length: int) -> DataFrame:
     """(key, vec, norm2): one row per key whose vector is usable -- non-null,
-    `length` elements, none NULL or NaN, not all zero. Exact repeats collapse."""
+    `length` elements, none NULL or NaN, not all zero.
+
+    Repeated rows collapse by key (a key with several different vectors
+    keeps the smallest, so the choice is deterministic). Grouping on the
+    string key rather than on (key, vector) avoids hashing double arrays,
+    which Spark's hash aggregate handles poorly.
+    """
     return (
         df.select(key, vec)
         .where(F.col(key).isNotNull() & usable_vector(vec, length))
-        .dropDuplicates([key, vec])
-        .withColumn("norm2", squared_norm(vec))
+        .groupBy(key)
+        .agg(F.min(vec).alias(vec))
+        .withColumn("norm2", squared_norm(vec, length))
     )
 
 
@@ -31,13 +38,119 @@ def co_occurring_pairs(df: DataFrame, group: str, item: str, left: str = "item_a
     return a.join(b, group).where(F.col(left) < F.col(right)).select(left, right).distinct()
 
 
-def score_pairs(pairs: DataFrame, vectors: DataFrame, key: str, vec: str, left: str, right: str, name: str = "cosine") -> DataFrame:
+def score_pairs(
+    pairs: DataFrame, vectors: DataFrame, key: str, vec: str, left: str, right: str, name: str = "cosine",
+    length: int | None = None,
+) -> DataFrame:
     """Cosine of each (left, right) pair whose two keys both have a vector
-    in `vectors` (as made by `usable_vectors`); other pairs drop out."""
+    in `vectors` (as made by `usable_vectors`); other pairs drop out. Give
+    the fixed vector `length` to compile the dot product."""
     va = vectors.select(F.col(key).alias(left), F.col(vec).alias("_va"), F.col("norm2").alias("_na"))
     vb = vectors.select(F.col(key).alias(right), F.col(vec).alias("_vb"), F.col("norm2").alias("_nb"))
     return (
         pairs.join(va, left)
         .join(vb, right)
-        .select(left, right, cosine_from_parts(dot("_va", "_vb"), F.col("_na"), F.col("_nb")).alias(name))
+        .select(left, right, cosine_from_parts(dot("_va", "_vb", length), F.col("_na"), F.col("_nb")).alias(name))
+    )
+
+
+def _unit(vec: str, norm2: str):
+    return F.transform(F.col(vec), lambda x: x / F.sqrt(F.col(norm2)))
+
+
+def _clamped_acos(c):
+    return F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), c)))
+
+
+def nearest_neighbours(
+    vectors: DataFrame,
+    key: str,
+    vec: str,
+    length: int,
+    k: int = 10,
+    pivots: int = 64,
+    neighbour: str = "neighbour",
+    name: str = "cosine",
+) -> DataFrame:
+    """Exact k most similar other keys of every key, by cosine, ranked 1..k
+    (ties by neighbour ascending). `vectors` is `usable_vectors` output,
+    all of `length` elements.
+
+    An exact pivot index prunes the comparisons instead of pairing every
+    vector with every other:
+
+    1. `pivots` vectors, chosen by hash order, form a bounded table. Each
+       vector is scored against every pivot and joins the cluster of its
+       closest one; a cluster's radius is the largest angle of a member to
+       its pivot.
+    2. The pivots are real vectors, so a vector's k-th best cosine among
+       them is a lower bound on its k-th best neighbour. By the triangle
+       inequality on angles, no member of a cluster can beat
+       cos(angle(q, pivot) - radius); clusters whose bound falls below the
+       lower bound are skipped.
+    3. Remaining (vector, cluster) pairs are joined to the cluster members
+       on the cluster id and scored exactly; a window keeps each vector's
+       top k, limited on both sides of the shuffle.
+
+    On clustered data most clusters are skipped; on uniformly spread
+    vectors the bound prunes little and the work approaches every pair,
+    which no exact method avoids. All scoring is compiled arithmetic.
+    """
+    eps = 1e-9
+    unit = vectors.select(
+        F.col(key).alias("_q"), F.col(vec).alias("_v"), F.col("norm2").alias("_n2"), _unit(vec, "norm2").alias("_u")
+    )
+    # A bounded array of pivots enters every task as a scalar subquery and
+    # is exploded into (vector, pivot) rows.
+    piv = (
+        unit.select(F.xxhash64("_q").alias("_h"), "_q", "_u")
+        .orderBy("_h", "_q")
+        .limit(pivots)
+        .agg(F.collect_list(F.struct(F.col("_q").alias("pk"), F.col("_u").alias("pu"))).alias("p"))
+    )
+    sims = (
+        unit.select("_q", "_u", F.posexplode(F.lit(piv.scalar())).alias("_c", "_p"))
+        .select("_q", "_c", F.col("_p.pk").alias("_pk"), dot("_u", F.col("_p.pu"), length).alias("_s"))
+    )
+    per_vector = sims.groupBy("_q").agg(
+        F.max_by("_c", F.struct("_s", F.negative("_c"))).alias("_home"),
+        F.max("_s").alias("_best"),
+        F.sort_array(F.collect_list(F.when(F.col("_pk") != F.col("_q"), F.col("_s"))), asc=False).alias("_others"),
+    )
+    homes = per_vector.select(
+        "_q",
+        "_home",
+        _clamped_acos(F.col("_best")).alias("_a"),
+        F.when(F.size("_others") >= k, F.element_at("_others", k)).otherwise(F.lit(-2.0)).alias("_tau"),
+    )
+    radii = homes.groupBy(F.col("_home").alias("_c")).agg(F.max("_a").alias("_r"))
+    bounds = (
+        sims.join(radii, "_c")
+        .join(homes.select("_q", "_tau"), "_q")
+        .where(
+            F.cos(F.greatest(F.lit(0.0), _clamped_acos(F.col("_s")) - F.col("_r"))) >= F.col("_tau") - F.lit(eps)
+        )
+        .select("_q", "_c")
+    )
+    # The probe rows are few bytes but fan out into many comparisons, so
+    # adaptive execution would coalesce them into a handful of tasks. An
+    # explicit partition count is kept as is; partitioning by key also
+    # serves the final per-key window without another shuffle.
+    parallelism = max(vectors.sparkSession.sparkContext.defaultParallelism * 4, 8)
+    probes = (
+        bounds.join(unit.select("_q", "_v", "_n2"), "_q")
+        .select(F.col("_q").alias(key), F.col("_v").alias("_qv"), F.col("_n2").alias("_qn"), "_c")
+        .repartition(parallelism, key)
+    )
+    members = homes.join(unit.select("_q", "_v", "_n2"), "_q").select(
+        F.col("_q").alias(neighbour), F.col("_v").alias("_mv"), F.col("_n2").alias("_mn"), F.col("_home").alias("_c")
+    )
+    scored = (
+        probes.join(members, "_c")
+        .where(F.col(key) != F.col(neighbour))
+        .select(key, neighbour, cosine_from_parts(dot("_qv", "_mv", length), F.col("_qn"), F.col("_mn")).alias(name))
+    )
+    w = Window.partitionBy(key).orderBy(F.col(name).desc(), F.col(neighbour).asc())
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        key, F.col("rank").cast("int").alias("rank"), neighbour, name
     )

@@ -24,7 +24,7 @@ def cosine_scores(spark: SparkSession, folder: str) -> DataFrame:
     vecs = _vectors(spark, folder)
     saves = read_table(spark, folder, "saves").join(vecs.select("track"), "track", "left_semi")
     pairs = vectors.co_occurring_pairs(saves, "user", "track", "track_a", "track_b")
-    return vectors.score_pairs(pairs, vecs, "track", "vec", "track_a", "track_b", "cosine")
+    return vectors.score_pairs(pairs, vecs, "track", "vec", "track_a", "track_b", "cosine", VECTOR_LENGTH)
 
 
 COSINE_SCORES_SQL = """
@@ -39,3 +39,22 @@ SELECT p.track_a, p.track_b,
        list_dot_product(va.vec, vb.vec) / sqrt(list_dot_product(va.vec, va.vec) * list_dot_product(vb.vec, vb.vec)) AS cosine
 FROM p JOIN v va ON va.track = p.track_a JOIN v vb ON vb.track = p.track_b
 """
+
+
+def nearest_tracks(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every track with a usable vector, its k most similar other tracks."""
+    return vectors.nearest_neighbours(_vectors(spark, folder), "track", "vec", VECTOR_LENGTH, k=k)
+
+
+NEAREST_TRACKS_SQL = """
+WITH v AS (SELECT DISTINCT track, vec FROM track_vectors
+           WHERE vec IS NOT NULL AND len(vec) = 16
+             AND len(list_filter(vec, lambda x: x IS NULL OR isnan(x))) = 0
+             AND len(list_filter(vec, lambda x: x <> 0)) > 0),
+s AS (SELECT a.track, b.track AS neighbour,
+             list_dot_product(a.vec, b.vec) / sqrt(list_dot_product(a.vec, a.vec) * list_dot_product(b.vec, b.vec)) AS cosine
+      FROM v a JOIN v b ON a.track <> b.track)
+SELECT track, rank, neighbour, cosine FROM (
+  SELECT *, (row_number() OVER (PARTITION BY track ORDER BY cosine DESC, neighbour))::INTEGER AS rank FROM s
+) WHERE rank <= 10
+"""
