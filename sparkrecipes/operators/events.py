@@ -1,10 +1,12 @@
 """Sessions and immediate-successor patterns over per-user event logs.
 
-Both operators order each user's events by time. Ordering a whole user in
-one window would put a very active account -- which may hold a large share
-of all rows -- into a single task. Instead events are windowed per
-(user, time slice), and only one small summary row per slice, or per local
-session, crosses slice boundaries. The answers are exact.
+Neither operator orders a whole user in one window: a very active account
+may hold a large share of all rows, and one window partition is one task.
+Sessions need no ordering of events at all -- events are first reduced by
+a partial aggregate to one interval per (user, gap-wide time bucket), and
+only those intervals are ordered. Immediate successors are found inside
+(user, time slice) windows, with one summary row per slice joined across
+slice boundaries. The answers are exact.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkrecipes.functions.time import MS_PER_DAY, time_bucket
+from sparkrecipes.functions.time import time_bucket
 
 HOUR_MS = 3_600_000
 
@@ -22,7 +24,6 @@ def sessionize(
     user: str = "user",
     ts: str = "timestamp",
     gap_ms: int = HOUR_MS,
-    slice_ms: int = MS_PER_DAY,
 ) -> DataFrame:
     """One row per session: `user`, `start`, `duration` (last minus first
     time) and `n` (events).
@@ -31,29 +32,22 @@ def sessionize(
     `gap_ms` or more; equal times always share a session. Events with a
     NULL time are dropped.
 
-    Stage 1 cuts local sessions inside each (user, slice) with `lag` and a
-    running sum. Stage 2 (`merge_intervals`) orders each user's local
-    sessions -- at most one per `gap_ms` of time span plus one per slice,
-    whatever the number of events -- and merges neighbours closer than
+    Two events in the same `gap_ms`-wide time bucket are less than `gap_ms`
+    apart, so every bucket lies inside one session. The events are reduced
+    to (first, last, count) per (user, bucket) by an aggregate that runs
+    partially on every partition before the shuffle -- a hot user costs one
+    row per bucket per partition -- and `merge_intervals` then orders each
+    user's buckets, at most one per `gap_ms` of the user's active span
+    whatever the number of events, and merges neighbours closer than
     `gap_ms`.
     """
-    ev = events.where(F.col(ts).isNotNull()).select(
-        F.col(user).alias("_u"), F.col(ts).alias("_t"), time_bucket(ts, slice_ms).alias("_s")
-    )
-    w1 = Window.partitionBy("_u", "_s").orderBy("_t")
-    run = Window.partitionBy("_u", "_s").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
-    prev = F.lag("_t").over(w1)
-    local = (
-        ev.withColumn("_brk", F.when(prev.isNull() | (F.col("_t") - prev >= gap_ms), 1).otherwise(0))
-        .withColumn("_ls", F.sum("_brk").over(run))
-        .groupBy("_u", "_s", "_ls")
-        .agg(F.min("_t").alias("_a"), F.max("_t").alias("_b"), F.count(F.lit(1)).alias("_n"))
-    )
-    merged = merge_intervals(
-        local.select(F.col("_u").alias(user), F.col("_a").alias("start"), F.col("_b").alias("end"), F.col("_n").alias("n")),
-        user,
-        gap_ms,
+    buckets = (
+        events.where(F.col(ts).isNotNull())
+        .groupBy(F.col(user).alias(user), time_bucket(ts, gap_ms).alias("_b"))
+        .agg(F.min(ts).alias("start"), F.max(ts).alias("end"), F.count(F.lit(1)).alias("n"))
+        .drop("_b")
     )
+    merged = merge_intervals(buckets, user, gap_ms)
     return merged.select(user, "start", (F.col("end") - F.col("start")).alias("duration"), "n")
 
 
@@ -94,7 +88,7 @@ def followed_by(
     item: str = "track",
     ts: str = "timestamp",
     within_ms: int = HOUR_MS,
-    slice_ms: int = MS_PER_DAY,
+    slice_ms: int | None = None,
 ) -> DataFrame:
     """Events of `first` whose immediate successor in the user's merged,
     time-ordered log is an event of `then` on the same item, at most
@@ -108,8 +102,11 @@ def followed_by(
     The successor is found with `lead` inside each (user, slice). Since
     `slice_ms >= within_ms`, the successor of a slice's last event can only
     match if it is the first event of the next slice, which is joined in
-    from a one-row-per-slice summary.
+    from a one-row-per-slice summary. Slices default to `within_ms`, the
+    finest width that keeps this true, so one task holds at most one
+    user's events of one such span.
     """
+    slice_ms = slice_ms or within_ms
     if slice_ms < within_ms:
         raise ValueError("slice_ms must be at least within_ms")
 

@@ -19,18 +19,52 @@ def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+# Largest number of rows a side may have to be copied to every executor.
+# A row here is a key and two numbers, so a million rows is tens of MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows, else
+    `df` unchanged so the join shuffles both sides.
+
+    The bound is checked with a job that stops counting after `max_rows + 1`
+    rows, so an unexpectedly large side is never copied to every executor.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def join_mean(
-    events: DataFrame, meta: DataFrame, key: str, group: str, value: str, name: str = "mean"
+    events: DataFrame,
+    meta: DataFrame,
+    key: str,
+    group: str,
+    value: str,
+    name: str = "mean",
+    strategy: str = "shuffle",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Mean of `value` per `group` over every (event, metadata row) pair with
     equal `key`: an inner join, weighted by events, that drops unknown keys.
 
     Repeated metadata rows of a key multiply its events, as a join does; the
     mean runs over the non-null values of the pairs.
+
+    `strategy="shuffle"` leaves the join to the planner (adaptive execution
+    still turns it into a broadcast when the runtime size allows);
+    `strategy="broadcast"` replicates the per-key metadata to every executor
+    when it has at most `max_broadcast_rows` rows, so the event side is
+    joined where it lies, and falls back to the shuffle join beyond that.
     """
+    if strategy not in ("shuffle", "broadcast"):
+        raise ValueError(f"unknown join strategy {strategy!r}")
     ev = events.where(F.col(group).isNotNull()).groupBy(key, group).agg(F.count(F.lit(1)).alias("_c"))
     v = F.col(value).cast("double")
     m = meta.groupBy(key).agg(F.sum(v).alias("_sum"), F.count(v).alias("_cnt"))
+    if strategy == "broadcast":
+        m = broadcast_if_bounded(m, max_broadcast_rows)
     return (
         ev.join(m, key, "inner")
         .groupBy(group)

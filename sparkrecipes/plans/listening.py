@@ -138,6 +138,15 @@ def join_mean(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def join_mean_broadcast(spark: SparkSession, folder: str) -> DataFrame:
+    """The same means as `join_mean`, with the per-user metadata copied to
+    every executor when its size is within the broadcast bound."""
+    return joins.join_mean(
+        _t(spark, folder, "plays"), _t(spark, folder, "user_meta"), "user", "track", "age", "mean_age",
+        strategy="broadcast",
+    )
+
+
 JOIN_MEAN_SQL = """
 SELECT p.track, avg(m.age::DOUBLE) AS mean_age
 FROM plays p JOIN user_meta m ON p."user" = m."user"

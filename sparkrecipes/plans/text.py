@@ -111,3 +111,21 @@ def word_count_to_files(spark: SparkSession, input_path: str, output_path: str)
     words and write one 'word: count' line per word under `output_path`."""
     counts = T.word_count(read_lines(spark, input_path), "value")
     write_lines(format_counts(counts, "word", "n"), output_path)
+
+
+def word_count_report(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """Write the word counts of `doc_lines` as 'word: count' text lines under
+    `output_path` (a fresh folder under the checkpoint folder by default) and
+    return the lines as written."""
+    from sparkrecipes.session import work_folder
+
+    path = output_path or work_folder(spark, "word_count_report")
+    write_lines(format_counts(T.word_count(_lines(spark, folder), "text"), "word", "n"), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+WORD_COUNT_REPORT_SQL = """
+SELECT word || ': ' || count(*)::VARCHAR AS line
+FROM (SELECT unnest(regexp_extract_all(text, '[A-Za-z'']+')) AS word FROM doc_lines)
+GROUP BY word
+"""

@@ -83,6 +83,24 @@ def test_join_and_lookup_means(listens):
     assert rows(joins.unmatched_keys(ev, meta, "user")) == [("u3", 2)]
 
 
+def test_broadcast_join_mean_checks_the_size_first(spark, listens):
+    ev, meta = listens
+    small = joins.join_mean(ev, meta, "user", "track", "age", strategy="broadcast")
+    over = joins.join_mean(ev, meta, "user", "track", "age", strategy="broadcast", max_broadcast_rows=1)
+    assert rows(small) == rows(over) == [("t1", 30.0)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+        plan = joins.join_mean(
+            ev, meta, "user", "track", "age", strategy="broadcast", max_broadcast_rows=1
+        )._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with pytest.raises(ValueError):
+        joins.join_mean(ev, meta, "user", "track", "age", strategy="nested")
+
+
 def test_join_mean_counts_repeated_metadata_rows(spark):
     ev = spark.createDataFrame([("u1", "t1"), ("u2", "t1")], "user string, track string")
     meta = spark.createDataFrame([("u1", 20), ("u1", 40), ("u2", None)], "user string, age int")
