@@ -99,13 +99,53 @@ def lookup_mean(
     return looked.groupBy(group).agg((F.sum(F.col("_c") * v) / F.sum("_c")).alias(name))
 
 
-def pairs_per_key(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str) -> DataFrame:
+# Keys with more left rows than this are split over several join tasks.
+MAX_KEY_ROWS_PER_TASK = 100_000
+
+
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    max_key_rows: int = MAX_KEY_ROWS_PER_TASK,
+) -> DataFrame:
+    """Inner equi-join on `key` that splits a key holding many left rows
+    over several tasks, for joins whose output grows with the product of
+    the two sides of a key.
+
+    Left rows are counted per key (a partial aggregate, one row per key per
+    partition). A key with `n > max_key_rows` left rows is cut into
+    `ceil(n / max_key_rows)` parts: each left row goes to the part given by
+    a hash of the whole row -- deterministic, so a retried task rebuilds the
+    same split -- and the key's right rows are copied to every part. Other
+    keys keep a single part. The result is the plain join's, row for row.
+    The table of split keys has at most `rows / max_key_rows` rows and is
+    broadcast only within the broadcast bound.
+    """
+    parts = (
+        left.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > max_key_rows)
+        .select(key, F.ceil(F.col("_n") / F.lit(max_key_rows)).cast("int").alias("_parts"))
+    )
+    parts = broadcast_if_bounded(parts)
+    n_parts = F.coalesce(F.col("_parts"), F.lit(1))
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    l = left.join(parts, key, "left").withColumn("_part", F.pmod(row_hash, n_parts.cast("long")).cast("int"))
+    r = right.join(parts, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return l.drop("_parts").join(r.drop("_parts"), [key, "_part"], "inner").drop("_part")
+
+
+def pairs_per_key(
+    left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
+    max_key_rows: int = MAX_KEY_ROWS_PER_TASK,
+) -> DataFrame:
     """Every (left, right) pair with equal `key`: a many-to-many equi-join.
 
-    The output is the product of the group sizes by definition; Spark's
-    adaptive skew handling splits a hot key's partition across tasks.
+    The output is the product of the group sizes by definition; a key with
+    many left rows is split over several tasks by `spread_join`.
     """
-    return left.select(key, left_value).join(right.select(key, right_value), key, "inner")
+    return spread_join(left.select(key, left_value), right.select(key, right_value), key, max_key_rows)
 
 
 def unmatched_keys(events: DataFrame, meta: DataFrame, key: str, name: str = "n") -> DataFrame:

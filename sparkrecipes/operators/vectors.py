@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrecipes.functions.vectors import cosine_from_parts, dot, squared_norm, usable_vector
+from sparkrecipes.operators.joins import MAX_KEY_ROWS_PER_TASK, spread_join
 
 
 def usable_vectors(df: DataFrame, key: str, vec: str, length: int) -> DataFrame:
@@ -26,16 +27,26 @@ def usable_vectors(df: DataFrame, key: str, vec: str, length: int) -> DataFrame:
     )
 
 
-def co_occurring_pairs(df: DataFrame, group: str, item: str, left: str = "item_a", right: str = "item_b") -> DataFrame:
+def co_occurring_pairs(
+    df: DataFrame, group: str, item: str, left: str = "item_a", right: str = "item_b",
+    max_group_rows: int = MAX_KEY_ROWS_PER_TASK,
+) -> DataFrame:
     """Distinct pairs (left < right) of different items sharing a group.
 
     (group, item) is de-duplicated first, so repeats do not square the
-    pair count; the pairs of one group are its output by definition.
+    pair count. The pairs of a group are part of the output by definition;
+    a group with many items is split over several tasks by `spread_join`,
+    and pairs are de-duplicated across groups with a partial aggregate.
     """
     gi = df.where(F.col(group).isNotNull() & F.col(item).isNotNull()).select(group, item).distinct()
     a = gi.select(F.col(group), F.col(item).alias(left))
     b = gi.select(F.col(group), F.col(item).alias(right))
-    return a.join(b, group).where(F.col(left) < F.col(right)).select(left, right).distinct()
+    return (
+        spread_join(a, b, group, max_group_rows)
+        .where(F.col(left) < F.col(right))
+        .select(left, right)
+        .distinct()
+    )
 
 
 def score_pairs(

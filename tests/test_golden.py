@@ -276,3 +276,21 @@ def test_pairs_per_key(spark):
     right = spark.createDataFrame([("u", "i1"), ("u", "i2"), ("w", "i3")], "user string, item string")
     out = joins.pairs_per_key(left, right, "user", "track", "item")
     assert out.count() == 4
+
+
+def test_spread_join_splits_hot_keys_without_changing_the_result(spark):
+    left = spark.createDataFrame(
+        [("u", "s1"), ("u", "s1"), ("u", "s2"), ("u", "s3"), ("v", "s2"), (None, "s9")], "user string, track string")
+    right = spark.createDataFrame(
+        [("u", "i1"), ("u", "i2"), ("v", "i3"), ("w", "i4"), (None, "i9")], "user string, item string")
+    plain = rows(left.join(right, "user"))
+    assert rows(joins.spread_join(left, right, "user", max_key_rows=1)) == plain
+    assert rows(joins.spread_join(left, right, "user")) == plain
+    assert rows(joins.pairs_per_key(left, right, "user", "track", "item", max_key_rows=2)) == plain
+    saves = spark.createDataFrame(
+        [("u", "a"), ("u", "b"), ("u", "c"), ("v", "a"), ("v", "b"), ("v", "b")], "user string, track string")
+    from sparkrecipes.operators.vectors import co_occurring_pairs
+
+    want = [("a", "b"), ("a", "c"), ("b", "c")]
+    assert rows(co_occurring_pairs(saves, "user", "track", max_group_rows=1)) == want
+    assert rows(co_occurring_pairs(saves, "user", "track")) == want
