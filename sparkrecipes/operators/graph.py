@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkrecipes.operators.joins import MAX_KEY_ROWS_PER_TASK, broadcast_if_bounded
+
 
 def link_degrees(edges: DataFrame, src: str = "src", dst: str = "dst", node: str = "node") -> DataFrame:
     """(node, out_degree, in_degree) for every node seen as a source or a
@@ -31,6 +33,7 @@ def pagerank(
     keep_all_nodes: bool = False,
     node: str = "node",
     rank: str = "rank",
+    max_fan_out: int = MAX_KEY_ROWS_PER_TASK,
 ) -> DataFrame:
     """Iterative PageRank with the classic unnormalised update.
 
@@ -42,7 +45,10 @@ def pagerank(
 
     Parallel edges are folded into a weight once, and the weighted edge list
     is checkpointed, hash-partitioned by source, so each round shuffles only
-    the rank table to meet it. Each round's ranks are checkpointed to the
+    the rank table to meet it. A source with more than `max_fan_out`
+    distinct targets has its edges cut into parts by a hash of the target,
+    and its rank is copied to each part, so no task holds a hub's whole
+    edge list. Each round's ranks are checkpointed to the
     session's checkpoint folder: the plan stays one round deep and a lost
     executor recomputes at most one round.
     """
@@ -55,16 +61,42 @@ def pagerank(
     e = edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
     mult = e.groupBy("_s", "_d").agg(F.count(F.lit(1)).alias("_m"))
     outdeg = e.groupBy("_s").agg(F.count(F.lit(1)).alias("_o"))
-    weighted = (
-        mult.join(outdeg, "_s")
-        .select("_s", "_d", (F.col("_m") / F.col("_o")).alias("_w"))
-        .repartition("_s")
+    # Sources to split, stored once so the rounds never recompute them.
+    split = (
+        mult.groupBy("_s")
+        .agg(F.count(F.lit(1)).alias("_f"))
+        .where(F.col("_f") > max_fan_out)
+        .select("_s", F.ceil(F.col("_f") / F.lit(max_fan_out)).cast("int").alias("_parts"))
         .checkpoint()
     )
+    edge_w = mult.join(outdeg, "_s").select("_s", "_d", (F.col("_m") / F.col("_o")).alias("_w"))
+    if split.isEmpty():
+        # No hub: one part per source and a join on the source alone.
+        keys = ["_s"]
+        weighted = edge_w.repartition("_s").checkpoint()
+
+        def spread(r: DataFrame) -> DataFrame:
+            return r
+    else:
+        keys = ["_s", "_p"]
+        parts = broadcast_if_bounded(split)
+        n_parts = F.coalesce(F.col("_parts"), F.lit(1))
+        weighted = (
+            edge_w.join(parts, "_s", "left")
+            .select("_s", "_d", "_w", F.pmod(F.xxhash64("_d"), n_parts.cast("long")).cast("int").alias("_p"))
+            .repartition("_s", "_p")
+            .checkpoint()
+        )
+
+        def spread(r: DataFrame) -> DataFrame:
+            return r.join(parts, "_s", "left").select(
+                "_s", "_r", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("_p")
+            )
+
     ranks = e.select(F.col("_s").alias("_n")).distinct().withColumn("_r", F.lit(1.0))
     for _ in range(rounds):
         ranks = (
-            weighted.join(ranks.withColumnRenamed("_n", "_s"), "_s")
+            weighted.join(spread(ranks.withColumnRenamed("_n", "_s")), keys)
             .groupBy(F.col("_d").alias("_n"))
             .agg(((1.0 - damping) + damping * F.sum(F.col("_r") * F.col("_w"))).alias("_r"))
             .checkpoint()

@@ -185,6 +185,14 @@ def test_pagerank(spark):
     assert rows(graph.link_degrees(edges)) == [("a", 2, 1), ("b", 1, 1), ("c", 1, 3), ("d", 1, 0)]
 
 
+def test_pagerank_splits_sources_with_many_targets(spark):
+    edges = spark.createDataFrame(
+        [("a", "b"), ("a", "c"), ("a", "d"), ("a", "b"), ("b", "c"), ("c", "a"), ("d", "a"), ("d", "c")],
+        "src string, dst string",
+    )
+    assert rows(graph.pagerank(edges, max_fan_out=1)) == rows(graph.pagerank(edges))
+
+
 def test_bloom_filter(spark):
     right = spark.range(1000).select(F.col("id").cast("string").alias("k"))
     left = spark.range(101_000).select(F.col("id").cast("string").alias("k"))
