@@ -82,6 +82,7 @@ def nearest_neighbours(
     pivots: int = 64,
     neighbour: str = "neighbour",
     name: str = "cosine",
+    max_cluster_rows: int = MAX_KEY_ROWS_PER_TASK,
 ) -> DataFrame:
     """Exact k most similar other keys of every key, by cosine, ranked 1..k
     (ties by neighbour ascending). `vectors` is `usable_vectors` output,
@@ -153,11 +154,33 @@ def nearest_neighbours(
         .select(F.col("_q").alias(key), F.col("_v").alias("_qv"), F.col("_n2").alias("_qn"), "_c")
         .repartition(parallelism, key)
     )
-    members = homes.join(unit.select("_q", "_v", "_n2"), "_q").select(
-        F.col("_q").alias(neighbour), F.col("_v").alias("_mv"), F.col("_n2").alias("_mn"), F.col("_home").alias("_c")
+    # A cluster with many members is cut into parts by a hash of the member,
+    # and each of its probes is copied to every part, so no task scores a
+    # whole large cluster. There is one cluster per pivot, so this table has
+    # at most `pivots` rows.
+    big = F.broadcast(
+        homes.groupBy(F.col("_home").alias("_c"))
+        .agg(F.count(F.lit(1)).alias("_m"))
+        .where(F.col("_m") > max_cluster_rows)
+        .select("_c", F.ceil(F.col("_m") / F.lit(max_cluster_rows)).cast("int").alias("_parts"))
+    )
+    n_parts = F.coalesce(F.col("_parts"), F.lit(1))
+    members = (
+        homes.join(unit.select("_q", "_v", "_n2"), "_q")
+        .select(
+            F.col("_q").alias(neighbour), F.col("_v").alias("_mv"), F.col("_n2").alias("_mn"), F.col("_home").alias("_c")
+        )
+        .join(big, "_c", "left")
+        .select("*", F.pmod(F.xxhash64(neighbour), n_parts.cast("long")).cast("int").alias("_part"))
+        .drop("_parts")
+    )
+    probes = (
+        probes.join(big, "_c", "left")
+        .select("*", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("_part"))
+        .drop("_parts")
     )
     scored = (
-        probes.join(members, "_c")
+        probes.join(members, ["_c", "_part"])
         .where(F.col(key) != F.col(neighbour))
         .select(key, neighbour, cosine_from_parts(dot("_qv", "_mv", length), F.col("_qn"), F.col("_mn")).alias(name))
     )

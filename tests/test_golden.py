@@ -302,3 +302,20 @@ def test_spread_join_splits_hot_keys_without_changing_the_result(spark):
     want = [("a", "b"), ("a", "c"), ("b", "c")]
     assert rows(co_occurring_pairs(saves, "user", "track", max_group_rows=1)) == want
     assert rows(co_occurring_pairs(saves, "user", "track")) == want
+
+
+def test_nearest_neighbours_split_clusters_give_the_same_answer(spark):
+    from sparkrecipes.operators import vectors
+
+    raw = spark.createDataFrame(
+        [
+            ("a", [1.0, 0.0, 0.0]), ("b", [0.9, 0.1, 0.0]), ("c", [0.0, 1.0, 0.0]), ("d", [0.0, 0.9, 0.2]),
+            ("e", [0.0, 0.0, 1.0]), ("f", [0.5, 0.5, 0.0]), ("f", [0.5, 0.5, 0.0]), ("g", [0.0, 0.0, 0.0]),
+            ("h", None), ("i", [1.0, float("nan"), 0.0]),
+        ],
+        "track string, vec array<double>",
+    )
+    v = vectors.usable_vectors(raw, "track", "vec", 3)
+    want = rows(vectors.nearest_neighbours(v, "track", "vec", 3, k=2, pivots=2))
+    assert rows(vectors.nearest_neighbours(v, "track", "vec", 3, k=2, pivots=2, max_cluster_rows=1)) == want
+    assert [r[0] for r in want].count("a") == 2 and {r[0] for r in want} == set("abcdef")
