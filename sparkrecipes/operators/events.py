@@ -5,8 +5,8 @@ may hold a large share of all rows, and one window partition is one task.
 Sessions need no ordering of events at all -- events are first reduced by
 a partial aggregate to one interval per (user, gap-wide time bucket), and
 only those intervals are ordered. Immediate successors are found inside
-(user, time slice) windows, with one summary row per slice joined across
-slice boundaries. The answers are exact.
+(user, time slice) windows, with one summary row per slice handing the
+first event of the next slice back across the boundary. The answers are exact.
 """
 
 from __future__ import annotations
@@ -81,6 +81,10 @@ def session_stats_per_user(sessions: DataFrame, user: str = "user") -> DataFrame
     )
 
 
+# Width of the time slices that `followed_by` orders in one task.
+SUCCESSOR_SLICE_MS = 60_000
+
+
 def followed_by(
     first: DataFrame,
     then: DataFrame,
@@ -88,7 +92,7 @@ def followed_by(
     item: str = "track",
     ts: str = "timestamp",
     within_ms: int = HOUR_MS,
-    slice_ms: int | None = None,
+    slice_ms: int = SUCCESSOR_SLICE_MS,
 ) -> DataFrame:
     """Events of `first` whose immediate successor in the user's merged,
     time-ordered log is an event of `then` on the same item, at most
@@ -99,16 +103,14 @@ def followed_by(
     identical matches all appear. Output: user, item, first_timestamp,
     then_timestamp (named `play_timestamp` and `save_timestamp`).
 
-    The successor is found with `lead` inside each (user, slice). Since
-    `slice_ms >= within_ms`, the successor of a slice's last event can only
-    match if it is the first event of the next slice, which is joined in
-    from a one-row-per-slice summary. Slices default to `within_ms`, the
-    finest width that keeps this true, so one task holds at most one
-    user's events of one such span.
+    The successor is found with `lead` inside each (user, `slice_ms` time
+    slice), so one task orders at most one user's events of one slice. The
+    successor of a slice's last event is the first event of the user's next
+    non-empty slice: each slice is summarised by its first event (a partial
+    aggregate), and a `lead` over those summaries -- one row per non-empty
+    slice, bounded by the user's active time span rather than by the
+    number of events -- hands it back to the slice before.
     """
-    slice_ms = slice_ms or within_ms
-    if slice_ms < within_ms:
-        raise ValueError("slice_ms must be at least within_ms")
 
     def tagged(df: DataFrame, tag: int) -> DataFrame:
         return df.where(F.col(ts).isNotNull() & F.col(item).isNotNull()).select(
@@ -122,10 +124,11 @@ def followed_by(
     key = F.struct("_t", "_k", "_i")
     w = Window.partitionBy("_u", "_s").orderBy("_t", "_k", "_i")
     with_next = ev.withColumn("_nx", F.lead(key).over(w))
-    firsts = ev.groupBy("_u", "_s").agg(F.min(key).alias("_fx")).select(
-        "_u", (F.col("_s") - 1).alias("_s"), "_fx"
+    firsts = ev.groupBy("_u", "_s").agg(F.min(key).alias("_fx"))
+    next_first = firsts.select(
+        "_u", "_s", F.lead("_fx").over(Window.partitionBy("_u").orderBy("_s")).alias("_fx")
     )
-    succ = with_next.where(F.col("_k") == 0).join(firsts, ["_u", "_s"], "left").withColumn(
+    succ = with_next.where(F.col("_k") == 0).join(next_first, ["_u", "_s"], "left").withColumn(
         "_sx", F.coalesce("_nx", "_fx")
     )
     return succ.where(

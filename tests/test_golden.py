@@ -127,8 +127,19 @@ def _log(spark, rows_):
     ],
 )
 def test_followed_by(spark, plays, saves, expected):
-    out = events.followed_by(_log(spark, plays), _log(spark, saves))
-    assert rows(out) == sorted(expected)
+    for slice_ms in (None, 1, 1_000, 3_600_000, 86_400_000):
+        kw = {} if slice_ms is None else {"slice_ms": slice_ms}
+        out = events.followed_by(_log(spark, plays), _log(spark, saves), **kw)
+        assert rows(out) == sorted(expected), slice_ms
+
+
+def test_followed_by_looks_past_empty_slices(spark):
+    plays = _log(spark, [("u", "t1", 0), ("u", "t2", 10), ("u", "t2", 10), ("v", "t1", 0)])
+    saves = _log(spark, [("u", "t2", 1_800_000), ("u", "t1", 1_900_000), ("v", "t1", 3_600_001), (None, "t1", 5)])
+    # The first copy of the repeated play is followed by the second copy.
+    want = [("u", "t2", 10, 1_800_000)]
+    assert rows(events.followed_by(plays, saves)) == want
+    assert rows(events.followed_by(plays, saves, slice_ms=7)) == want
 
 
 def test_sessions_boundary(spark):
