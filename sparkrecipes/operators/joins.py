@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkrecipes.session import checkpoint_root
+
 
 def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -119,16 +121,20 @@ def spread_join(
     a hash of the whole row -- deterministic, so a retried task rebuilds the
     same split -- and the key's right rows are copied to every part. Other
     keys keep a single part. The result is the plain join's, row for row.
-    The table of split keys has at most `rows / max_key_rows` rows and is
-    broadcast only within the broadcast bound.
+    The table of split keys has at most `rows / max_key_rows` rows, is
+    stored under `spark.checkpoint.dir` and is broadcast only within the
+    broadcast bound.
     """
+    # Stored once in the checkpoint folder: the size check and both sides
+    # then read the few split keys instead of recounting the left side.
     parts = (
         left.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > max_key_rows)
         .select(key, F.ceil(F.col("_n") / F.lit(max_key_rows)).cast("int").alias("_parts"))
     )
-    parts = broadcast_if_bounded(parts)
+    checkpoint_root(left.sparkSession)
+    parts = broadcast_if_bounded(parts.checkpoint())
     n_parts = F.coalesce(F.col("_parts"), F.lit(1))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     l = left.join(parts, key, "left").withColumn("_part", F.pmod(row_hash, n_parts.cast("long")).cast("int"))

@@ -57,11 +57,48 @@ def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     return T.inverted_index(_lines(spark, folder), "doc_id", "text")
 
 
+# Tokens of the occurrence index: the pieces of a split at every run of
+# characters other than letters and apostrophes, with trailing empty
+# pieces dropped, a leading empty piece kept, and one empty token for an
+# empty text.
+_SPLIT_WORDS_SQL = """
+SELECT doc_id, unnest(
+  CASE WHEN text = '' THEN ['']
+       WHEN NOT regexp_matches(text, '[A-Za-z'']') THEN []::VARCHAR[]
+       ELSE string_split_regex(regexp_replace(text, '[^A-Za-z'']+$', ''), '[^A-Za-z'']+')
+  END) AS word
+FROM doc_lines WHERE text IS NOT NULL
+"""
+
+INVERTED_INDEX_SQL = f"""
+SELECT word, list_sort(list(doc_id)) AS ids FROM ({_SPLIT_WORDS_SQL}) GROUP BY word
+"""
+
+
+def inverted_index_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """The occurrence index in long form: one row per (word, doc_id) with the
+    number of occurrences. Every row stays small however common a word is,
+    so this form suits very large collections."""
+    return T.postings(_lines(spark, folder), "doc_id", "text", split=True)
+
+
+INVERTED_INDEX_POSTINGS_SQL = f"""
+SELECT word, doc_id, count(*)::BIGINT AS occurrences FROM ({_SPLIT_WORDS_SQL}) GROUP BY word, doc_id
+"""
+
+
 def inverted_index_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Each word with the sorted distinct doc_ids holding it."""
     return T.inverted_index_distinct(_lines(spark, folder), "doc_id", "text")
 
 
+INVERTED_INDEX_DISTINCT_SQL = """
+SELECT word, list_sort(list(DISTINCT doc_id)) AS ids
+FROM (SELECT doc_id, unnest(regexp_extract_all(text, '[A-Za-z'']+')) AS word FROM doc_lines)
+GROUP BY word
+"""
+
+
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF of every term in every document (documents by `doc`)."""
     return T.tf_idf(_lines(spark, folder), "doc", "text")
