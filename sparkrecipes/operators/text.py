@@ -16,9 +16,15 @@ from sparkrecipes.functions.text import TERM_PATTERN, WORD_CHARS, WORD_PATTERN,
 def word_count(
     lines: DataFrame, text: str = "text", pattern: str = WORD_PATTERN, lowercase: bool = False
 ) -> DataFrame:
-    """(word, n): occurrences of each token over all rows; NULL text has none."""
+    """(word, n): occurrences of each token over all rows; NULL text has none.
+
+    Lower-casing, when asked for, applies to each exploded token, which
+    keeps it in generated code (a lambda over the token array would not).
+    """
+    word = F.explode(tokens(text, pattern))
     return (
-        lines.select(F.explode(tokens(text, pattern, lowercase)).alias("word"))
+        lines.select(word.alias("word"))
+        .select(F.lower("word").alias("word") if lowercase else F.col("word"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -67,7 +73,8 @@ def inverted_index_distinct(lines: DataFrame, doc: str, text: str = "text", ids:
 def term_counts(docs: DataFrame, doc: str = "doc", text: str = "text", pattern: str = TERM_PATTERN) -> DataFrame:
     """(doc, term, c): lower-cased term occurrences per document."""
     return (
-        docs.select(F.col(doc).alias(doc), F.explode(tokens(text, pattern, lowercase=True)).alias("term"))
+        docs.select(F.col(doc).alias(doc), F.explode(tokens(text, pattern)).alias("term"))
+        .select(doc, F.lower("term").alias("term"))
         .groupBy(doc, "term")
         .agg(F.count(F.lit(1)).alias("c"))
     )
