@@ -416,6 +416,16 @@ def build_feature_maps(spark: SparkSession, folder: str) -> DataFrame:
     return features.count_map(p, "user", label, "features")
 
 
+BUILD_FEATURE_MAPS_SQL = """
+SELECT "user", map_from_entries(list(struct_pack(k := h, v := n))) AS features
+FROM (
+  SELECT "user", 'h' || lpad(CAST(((floor(timestamp / 3600000)::BIGINT % 24) + 24) % 24 AS VARCHAR), 2, '0') AS h,
+         count(*)::BIGINT AS n
+  FROM plays WHERE timestamp IS NOT NULL GROUP BY ALL
+) GROUP BY "user"
+"""
+
+
 # ---------------------------------------------------------------- blocklist
 
 

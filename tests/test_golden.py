@@ -330,3 +330,17 @@ def test_nearest_neighbours_split_clusters_give_the_same_answer(spark):
     want = rows(vectors.nearest_neighbours(v, "track", "vec", 3, k=2, pivots=2))
     assert rows(vectors.nearest_neighbours(v, "track", "vec", 3, k=2, pivots=2, max_cluster_rows=1)) == want
     assert [r[0] for r in want].count("a") == 2 and {r[0] for r in want} == set("abcdef")
+
+
+def test_row_function_sees_nulls_as_none_and_keeps_nan(spark):
+    df = spark.createDataFrame(
+        [("a", [1.0, None]), ("b", [float("nan")]), ("c", None), ("d", [2.0, 4.0])], "user string, scores array<double>")
+
+    def mean(row):
+        vals = [float(x) for x in row["scores"]]
+        return {"user": row["user"], "mean_score": sum(vals) / len(vals)}
+
+    out = {r["user"]: r["mean_score"] for r in cleaning.drop_failing_rows(
+        df, mean, "user string, mean_score double", (TypeError,)).collect()}
+    assert set(out) == {"b", "d"}
+    assert out["d"] == 3.0 and out["b"] != out["b"]
