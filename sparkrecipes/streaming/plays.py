@@ -167,7 +167,7 @@ def stream_followed_by(
             needed, ["user", "slice"], "left_semi"
         )
         m = events.followed_by(
-            sel.where(F.col("kind") == 0), sel.where(F.col("kind") == 1), within_ms=within_ms, slice_ms=slice_ms
+            sel.where(F.col("kind") == 0), sel.where(F.col("kind") == 1), within_ms=within_ms
         ).withColumn("slice", time_bucket("play_timestamp", slice_ms))
         m = m.join(affected, ["user", "slice"], "left_semi")
         markers = affected.select(
