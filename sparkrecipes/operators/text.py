@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkrecipes.session import checkpoint_root
 from sparkrecipes.functions.text import TERM_PATTERN, WORD_CHARS, WORD_PATTERN, split_tokens, tokens
 
 
@@ -89,13 +90,16 @@ def tf_idf(docs: DataFrame, doc: str = "doc", text: str = "text", pattern: str =
     """(term, doc, score) with score = c / |doc| * ln(N / df), unsmoothed.
 
     N counts every distinct document, including those without tokens. The
-    three branches that read the (doc, term, c) table share its shuffle.
-    Document lengths and frequencies are aggregates joined back (a window
-    by term would send a stop word's every row to one task); adaptive
-    execution splits the join partition of a very common term. N enters as
-    a scalar subquery.
+    (doc, term, c) table is computed once and stored under
+    `spark.checkpoint.dir`, since three branches read it: tokenising the
+    text again for each would cost two more passes and shuffles of every
+    token. Document lengths and frequencies are aggregates joined back (a
+    window by term would send a stop word's every row to one task);
+    adaptive execution splits the join partition of a very common term. N
+    enters as a scalar subquery.
     """
-    counts = term_counts(docs, doc, text, pattern)
+    checkpoint_root(docs.sparkSession)
+    counts = term_counts(docs, doc, text, pattern).checkpoint()
     n_docs = docs.agg(F.count_distinct(doc).alias("n"))
     lengths = counts.groupBy(doc).agg(F.sum("c").alias("_len"))
     dfs = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
