@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrecipes.llm import lines, mixing, private_data, quality, sharding
+from sparkrecipes.llm import decontamination, language, lines, mixing, private_data, quality, sharding
+from sparkrecipes.llm import near_duplicates as copies
 from sparkrecipes.session import work_folder
 from sparkrecipes.sources.tables import read_table
 
@@ -68,3 +69,37 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix(_documents(spark, folder)).select(
         "record.doc_id", "record.source", "block", "turn", "place"
     )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    found = decontamination.find_benchmark_passages(docs, read_table(spark, folder, "benchmark"))
+    hit = F.aggregate("found.passages", F.lit(0).cast("bigint"), lambda n, p: n + p["last"] - p["first"])
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        hit.alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (F.size("found.passages") > 0).alias("contaminated"),
+    )
+
+
+def _part(key: str, parts: int) -> Column:
+    """A fixed part of the rows for a key: its CRC-32 modulo `parts`."""
+    return F.pmod(F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")), F.lit(parts))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = _documents(spark, folder).withColumn("held_out", _part("doc_id", 4) == 2)
+    samples = language.language_samples(docs.where(~F.col("held_out")))
+    found = language.identify_language(docs.select("doc_id", "held_out", "text"), samples)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of exact and near copies that every document belongs to."""
+    found = copies.near_duplicate_classes(_documents(spark, folder).select("doc_id", "text"))
+    return found.select("record.doc_id", F.col("class_key").alias("class_id"), "n_links", "first")
