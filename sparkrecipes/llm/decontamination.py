@@ -186,12 +186,9 @@ def find_benchmark_passages(
 def without_passages(text: Column, passages: Column) -> Column:
     """The text with its passages cut out; a line break takes their place,
     so that no new phrase forms across the cut."""
+    begins = F.concat(F.array(F.lit(0).cast("bigint")), F.transform(passages, lambda p: p["end"]))
+    ends = F.concat(F.transform(passages, lambda p: p["start"]), F.array(F.length(text).cast("bigint")))
     kept = F.transform(
-        F.concat(passages, F.array(F.struct(F.lit(None), F.lit(None), F.length(text).cast("bigint"), F.lit(None)))),
-        lambda p, i: F.substring(
-            text,
-            (F.coalesce(F.get(passages, i - 1)["end"], F.lit(0)) + 1).cast("int"),
-            (p["start"] - F.coalesce(F.get(passages, i - 1)["end"], F.lit(0))).cast("int"),
-        ),
+        begins, lambda at, i: F.substring(text, (at + 1).cast("int"), (F.get(ends, i) - at).cast("int"))
     )
     return F.when(F.size(passages) > 0, F.array_join(kept, "\n")).otherwise(text)

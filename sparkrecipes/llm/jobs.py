@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrecipes.llm import decontamination, language, lines, mixing, private_data, quality, sharding
+from sparkrecipes.llm import decontamination, language, lines, mixing, private_data, quality, sharding, suffix_tree_model
 from sparkrecipes.llm import near_duplicates as copies
 from sparkrecipes.session import work_folder
 from sparkrecipes.sources.tables import read_table
@@ -103,3 +103,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of exact and near copies that every document belongs to."""
     found = copies.near_duplicate_classes(_documents(spark, folder).select("doc_id", "text"))
     return found.select("record.doc_id", F.col("class_key").alias("class_id"), "n_links", "first")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of every document, learned from four fifths."""
+    docs = _documents(spark, folder).select("doc_id", "text", (_part("doc_id", 5) == 1).alias("held_out"))
+    found = suffix_tree_model.score_texts(docs, ~F.col("held_out"))
+    return found.select(
+        "record.doc_id", "record.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
