@@ -114,14 +114,12 @@ def identify_language(
             column = batch.column(work)
             best = np.full(len(column), -1)
             sure = np.zeros(len(column))
-            for first, bounds, data in parts(column):
+            for first, bounds, data in parts(column) if parsers else ():
                 steps, owner = pieces(bounds, data.astype(np.int16) + 1, PIECE)
-                bits = np.stack(
-                    [np.bincount(owner, p.phrases(steps), len(bounds) - 1) * p.cost for p in parsers], 1
-                ) if parsers else np.zeros((len(bounds) - 1, 0))
-                some = np.flatnonzero(np.diff(bounds) > 0) if parsers else np.zeros(0, int)
+                bits = np.stack([np.bincount(owner, p.phrases(steps), len(bounds) - 1) * p.cost for p in parsers], 1)
+                some = np.flatnonzero(np.diff(bounds) > 0)
                 best[first + some] = bits[some].argmin(1)
-                sure[first + some] = 1 / np.exp2(np.minimum(bits[some].min(1, keepdims=True) - bits[some], 0)).sum(1)
+                sure[first + some] = 1 / np.exp2(bits[some].min(1, keepdims=True) - bits[some]).sum(1)
             rest = batch.drop_columns([work])
             guess = pa.array([names[b] if b >= 0 else UNKNOWN for b in best.tolist()], pa.string())
             yield pa.RecordBatch.from_arrays(

@@ -121,6 +121,32 @@ def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     )
 
 
+def _neighbours(agreed: DataFrame) -> DataFrame:
+    """Pairs `a, b` of rows next to each other among those with one `tuple`.
+
+    The rest of the sketch gives the order, so neighbours agree on more of
+    it. The rows are sorted as a whole, which splits a tuple that very many
+    rows share over several tasks.
+    """
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, row = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            key = np.concatenate([key[-1:], batch.column("tuple").to_numpy()])
+            row = np.concatenate([row[-1:], batch.column("row").to_numpy()])
+            same = np.flatnonzero(key[1:] == key[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(row[same]), pa.array(row[same + 1])], names=["a", "b"])
+
+    following = F.slice(F.concat("sketch", "sketch"), F.col("k") + 2, 3)
+    return (
+        agreed.select("tuple", "row", following.alias("following"))
+        .repartitionByRange("tuple", "following", "row")
+        .sortWithinPartitions("tuple", "following", "row")
+        .select("tuple", "row")
+        .mapInArrow(pair, "a bigint, b bigint")
+    )
+
+
 def near_duplicate_classes(
     docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8
 ) -> DataFrame:
@@ -132,9 +158,11 @@ def near_duplicate_classes(
     the lowest key. Words are runs of letters and digits, case ignored.
     Texts without words, null ones included, are in no class but their own.
 
-    Equal texts are compared once. Within a group that agrees on a tuple all
-    are compared with the first; those that differ from it form a smaller
-    group with a first of its own, until none is left.
+    Equal texts are compared once. Of the texts that agree on a tuple, all
+    are compared with the one that agrees most with others. Where several
+    groups still share a tuple, one text of each is compared with those next
+    to it in the order of their sketches, until a round finds no new link.
+    The work so follows the number of texts, not of pairs.
     """
     plain = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("record"),
@@ -158,30 +186,43 @@ def near_duplicate_classes(
         .agg(F.min("row").alias("row"), F.first("sketch").alias("sketch")),
         "near-duplicates",
     )
-    agreed = distinct.select("row", F.explode("sketch").alias("tuple"))
-    shared = agreed.groupBy("tuple").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("tuple")
-    waiting = stored(agreed.join(shared, "tuple"), "near-duplicates")
-    texts = stored(rows.join(waiting.select("row").distinct(), "row").select("row", F.col("record")[text].alias("text")), "near-duplicates")
-    links = None
+    sketched = distinct.select("row", F.posexplode("sketch").alias("k", "tuple"))
+    shared = sketched.groupBy("tuple").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    waiting = stored(sketched.join(shared, "tuple"), "near-duplicates")
+    # Texts that agree with many others are the likeliest originals.
+    weight = waiting.groupBy("row").agg(F.sum("n").alias("weight"))
+    texts = stored(
+        # Candidates grow with the corpus: a merge join at any size.
+        rows.join(weight.hint("merge"), "row").select("row", F.coalesce(F.col("record")[text], F.lit("")).alias("text")),
+        "near-duplicates",
+    )
+    first = waiting.join(weight, "row").groupBy("tuple").agg(F.max(F.struct("weight", "row"))["row"].alias("b"))
+    pairs = waiting.join(first, "tuple").select(F.col("row").alias("a"), "b")
+    done = links = groups = None
     while True:
-        first = waiting.groupBy("tuple").agg(F.min("row").alias("first"))
-        pairs = stored(waiting.join(first, "tuple").where("row != first"), "near-duplicates")
-        if pairs.isEmpty():
-            break
-        alike = stored(
-            _compared(pairs.select(F.col("row").alias("a"), F.col("first").alias("b")).distinct(), texts, least),
-            "near-duplicates",
-        )
+        pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        if done is not None:
+            pairs = pairs.join(done, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "near-duplicates")
+        alike = stored(_compared(pairs, texts, least), "near-duplicates")
+        done = pairs if done is None else done.union(pairs)
         links = alike if links is None else links.union(alike)
-        unlike = pairs.join(alike.select(F.col("a").alias("row"), F.col("b").alias("first")), ["row", "first"], "left_anti")
-        waiting = unlike.select("row", "tuple")
-    if links is None:
-        links = rows.sparkSession.createDataFrame([], "a bigint, b bigint")
-    links = links.distinct()
+        found = not alike.isEmpty()
+        if found or groups is None:
+            groups = connected_groups(links)
+        if not found:
+            break
+        # One text of each group found so far stands for it in every tuple
+        # that several groups share, and meets those next to it.
+        grouped = waiting.join(groups, "row", "left").withColumn("group", F.coalesce("group", "row"))
+        fewer = grouped.groupBy("tuple", "group").agg(F.min(F.struct("row", "k")).alias("one"))
+        several = fewer.groupBy("tuple").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("tuple")
+        several = fewer.join(several, "tuple").select("tuple", "one.*")
+        pairs = _neighbours(several.join(distinct.select("row", "sketch"), "row"))
     counts = (
         links.select(F.explode(F.array("a", "b")).alias("same")).groupBy("same").agg(F.count(F.lit(1)).alias("n_links"))
     )
-    groups = connected_groups(links).withColumnRenamed("row", "same")
+    groups = groups.withColumnRenamed("row", "same")
     of_text = distinct.select("h1", "h2", F.col("row").alias("same"))
     placed = (
         rows.select("row", "key", "h1", "h2")

@@ -22,15 +22,15 @@ from sparkrecipes.llm.common import let, stored
 SPACES = r"[\x20\x09-\x0D]+"
 REPEAT_WINDOW = 8
 
-# Ratios the rules may test, as expressions over `text_statistics`.
+# Ratios the rules may test, as SQL over the columns of `text_statistics`.
 FEATURES = {
-    "words": F.col("n_words").cast("double"),
-    "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "marks_per_word": F.col("n_marks") / F.greatest("n_words", F.lit(1)),
-    "capital_share": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
+    "words": "double(n_words)",
+    "word_length": "word_chars / greatest(n_words, 1)",
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "marks_per_word": "n_marks / greatest(n_words, 1)",
+    "capital_share": "n_capitals / greatest(word_chars, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
 }
 
 
@@ -239,11 +239,11 @@ def apply_quality_rules(
     """
     stats = stored(text_statistics(docs.select(key, text), text), "quality")
     marks = labels.groupBy(key).agg(F.max(quality).alias("_mark")).where(F.col("_mark").isNotNull())
-    featured = stats.select(key, *[c.alias(f) for f, c in FEATURES.items()])
+    featured = stats.select(key, *[F.expr(c).alias(f) for f, c in FEATURES.items()])
     learned = learn_rules(featured.join(marks, key).withColumn("bad", F.col("_mark") == 0), key=key)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (
-        stats.select("*", *[c.alias(f) for f, c in FEATURES.items()])
+        stats.select("*", *[F.expr(c).alias(f) for f, c in FEATURES.items()])
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & verdict(learned))
         .drop(*FEATURES)

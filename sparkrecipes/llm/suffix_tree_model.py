@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from sparkrecipes.llm.arrays import LOWER, WHITE_SPACE, parts, word_hashes, word_places
+from sparkrecipes.llm.arrays import LOWER, PART_BYTES, WHITE_SPACE, parts, word_hashes, word_places
 from sparkrecipes.llm.automata import pieces
 from sparkrecipes.llm.common import stored
 
@@ -79,6 +79,8 @@ def _counted(texts: DataFrame, text: str, words: bool) -> DataFrame:
                     found = _contexts(*_stream(bounds, data, starts, ends, word_bounds))
                 for seen, new in zip((keys, counts), np.unique(found, return_counts=True)):
                     seen.append(new)
+                if sum(map(len, keys)) > 1 << 20:
+                    keys, counts = ([x] for x in _summed(keys, counts))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(keys, counts)], names=["key", "n"])
 
     return texts.select(text).mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
@@ -178,7 +180,7 @@ def learn_suffix_tree(
 
 
 def score_texts(
-    docs: DataFrame, training: Column, text: str = "text", frequent_words: int = 1_000_000
+    docs: DataFrame, training: Column, text: str = "text", frequent_words: int = 500_000
 ) -> DataFrame:
     """Score every row of `docs`, learning from those where `training` holds.
 
@@ -213,7 +215,7 @@ def score_texts(
         tree, known, n = model.value
         for batch in batches:
             columns = [[], [], [], [], []]
-            for _, bounds, data in parts(batch.column("text")):
+            for _, bounds, data in parts(batch.column("text"), PART_BYTES // 2):
                 starts, ends, word_bounds = word_places(bounds, data, WHITE_SPACE)
                 found = np.append(word_hashes(data, starts, ends), END_TOKEN).view(np.int64)
                 place = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
