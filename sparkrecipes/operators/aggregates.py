@@ -37,19 +37,28 @@ def count_distinct(df: DataFrame, col: str, name: str = "n") -> DataFrame:
     return df.agg(F.count_distinct(F.col(col)).alias(name))
 
 
+def estimate_distinct(sketch: Column) -> Column:
+    """The number of distinct values in a HyperLogLog sketch.
+
+    A sketch that was never merged also uses the order its values came in;
+    merging it with itself leaves only what the values determine.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def count_distinct_approx(df: DataFrame, col: str, lg_k: int = 12, name: str = "n") -> DataFrame:
     """One row: a HyperLogLog estimate of the distinct non-null values of `col`.
 
     `2**lg_k` registers; the default 12 gives about 1.6% standard error. The
     sketch is order-independent and mergeable across partitions.
     """
-    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).alias(name))
+    return df.agg(estimate_distinct(F.hll_sketch_agg(F.col(col), lg_k)).alias(name))
 
 
 def total_and_distinct(df: DataFrame, col: str, approx: bool = False, lg_k: int = 12) -> DataFrame:
     """One row, one scan: `total` rows and `distinct` values of `col`."""
     distinct = (
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+        estimate_distinct(F.hll_sketch_agg(F.col(col), lg_k))
         if approx
         else F.count_distinct(F.col(col))
     )

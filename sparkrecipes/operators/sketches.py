@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkrecipes.operators.aggregates import estimate_distinct
+
 
 def distinct_by_key(df: DataFrame, key: str | Sequence[str], col: str, name: str) -> DataFrame:
     """Exact distinct non-null values of `col` per key.
@@ -29,7 +31,7 @@ def approx_distinct_by_key(
 
     Small groups are counted exactly by the sketch's sparse mode.
     """
-    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).alias(name))
+    return df.groupBy(key).agg(estimate_distinct(F.hll_sketch_agg(F.col(col), lg_k)).alias(name))
 
 
 def distinct_sketches_by_key(

@@ -25,8 +25,6 @@ def test_distinct_estimates_within_five_percent(spark, folder):
 
 
 def test_estimates_ignore_repeats_and_order(spark, folder):
-    # Merging partial sketches switches the HLL estimator, so the digits may
-    # move with the partitioning; repeats must still not inflate the count.
     r = read_table(spark, folder, "ratings")
     from sparkrecipes.operators.aggregates import count_distinct_approx
 
@@ -34,7 +32,7 @@ def test_estimates_ignore_repeats_and_order(spark, folder):
     a = count_distinct_approx(r, "item").first()[0]
     b = count_distinct_approx(r.unionByName(r).repartition(7, "user").orderBy(F.rand(3)), "item").first()[0]
     assert abs(a - exact) <= 0.05 * exact
-    assert abs(b - exact) <= 0.05 * exact
+    assert a == b
 
 
 def test_per_key_distinct_estimates(spark, folder):
