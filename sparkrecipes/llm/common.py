@@ -26,5 +26,5 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     cost of one write instead of a recomputation.
     """
     path = work_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -102,7 +102,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of exact and near copies that every document belongs to."""
     found = copies.near_duplicate_classes(_documents(spark, folder).select("doc_id", "text"))
-    return found.select("record.doc_id", F.col("class_key").alias("class_id"), "n_links", "first")
+    return found.select("record.doc_id", F.col("class_key").alias("class_id"), "first")
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

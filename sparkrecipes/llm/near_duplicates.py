@@ -11,17 +11,19 @@ near duplicates if aligned shingles make up enough of all they have.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from sparkrecipes.llm.arrays import PUNCTUATION, mix, parts, windows, word_hashes, word_places
 from sparkrecipes.llm.common import stored
 from sparkrecipes.llm.components import connected_groups
+from sparkrecipes.session import work_folder
 
 SHINGLE = 5
 HASHES = 20
@@ -102,8 +104,17 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return shared / (len(a) + len(b) - shared)
 
 
+def _alike_in_length(a: str, b: str, least: float) -> Column:
+    """False where the numbers of shingles alone rule out `least`."""
+    return F.least(a, b) >= F.lit(least) * F.greatest(a, b)
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The rows `a, b` of `pairs` whose texts are near duplicates."""
+    """The rows `a, b` of `pairs` whose texts are near duplicates.
+
+    `texts` is bucketed by row, so looking a text up moves no other texts.
+    Only the texts `a` are then sent to their `b`, which many may share.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,56 +124,71 @@ def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
                 alike = pa.array([similarity(a, b, least) >= least for a, b in both], pa.bool_())
                 yield some.select(["a", "b"]).filter(alike)
 
+    others = pairs.select("b").distinct().join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
     return (
         pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
+        .join(others, "b")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(compare, "a bigint, b bigint")
     )
 
 
-def _neighbours(agreed: DataFrame) -> DataFrame:
-    """Pairs `a, b` of rows next to each other among those with one `tuple`.
+def _neighbours(agreed: DataFrame, turn: int, least: float) -> DataFrame:
+    """Pairs `a < b` of rows from different groups that are next to each other
+    among those with one `tuple`.
 
     The rest of the sketch gives the order, so neighbours agree on more of
-    it. The rows are sorted as a whole, which splits a tuple that very many
-    rows share over several tasks.
+    it; every turn orders by another part. The rows are sorted as a whole,
+    which splits a tuple that very many rows share over several tasks.
     """
+    columns = ["tuple", "row", "group", "length"]
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, row = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        last = np.zeros((len(columns), 0), np.int64)
         for batch in batches:
-            key = np.concatenate([key[-1:], batch.column("tuple").to_numpy()])
-            row = np.concatenate([row[-1:], batch.column("row").to_numpy()])
-            same = np.flatnonzero(key[1:] == key[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(row[same]), pa.array(row[same + 1])], names=["a", "b"])
-
-    following = F.slice(F.concat("sketch", "sketch"), F.col("k") + 2, 3)
+            rows = np.concatenate([last, [batch.column(c).to_numpy() for c in columns]], axis=1)
+            last = rows[:, -1:]
+            key, row, group, length = rows
+            fit = np.minimum(length[1:], length[:-1]) >= least * np.maximum(length[1:], length[:-1])
+            at = np.flatnonzero((key[1:] == key[:-1]) & (group[1:] != group[:-1]) & fit)
+            a, b = np.minimum(row[at], row[at + 1]), np.maximum(row[at], row[at + 1])
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    following = F.slice(F.concat("sketch", "sketch"), (F.col("k") + 3 * turn - 1) % HASHES + 1, 3)
     return (
-        agreed.select("tuple", "row", following.alias("following"))
+        agreed.select(*columns, following.alias("following"))
         .repartitionByRange("tuple", "following", "row")
         .sortWithinPartitions("tuple", "following", "row")
-        .select("tuple", "row")
+        .select(columns)
         .mapInArrow(pair, "a bigint, b bigint")
     )
 
 
+def _bucketed(texts: DataFrame, name: str) -> DataFrame:
+    """`texts` stored as the table `name` in the shared work folder, bucketed
+    by row."""
+    spark = texts.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = work_folder(spark, "near-duplicates")
+    texts.write.bucketBy(buckets, "row").option("path", path).option("compression", "zstd").saveAsTable(name)
+    return spark.table(name)
+
+
 def near_duplicate_classes(
     docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8
 ) -> DataFrame:
     """Every row of `docs` with its class of exact and near copies.
 
     Returns `record` (the whole row), `class_key` (the lowest key in the
-    class), `n_links` (near duplicates found for the row's text, copies
-    counted once) and `first`, true for one row of each class: the one with
-    the lowest key. Words are runs of letters and digits, case ignored.
-    Texts without words, null ones included, are in no class but their own.
-
-    Equal texts are compared once. Of the texts that agree on a tuple, all
-    are compared with the one that agrees most with others. Where several
-    groups still share a tuple, one text of each is compared with those next
-    to it in the order of their sketches, until a round finds no new link.
-    The work so follows the number of texts, not of pairs.
+    class) and `first`, true for one row of each class: the one with the
+    lowest key. Words are runs of letters and digits, case ignored. Texts
+    without words, null ones included, are in no class but their own.
+
+    Equal texts are compared once. Each text is first compared with the
+    likeliest original among those it agrees with. Later rounds compare
+    only texts of different groups: with the other originals, and with those
+    next to them in the order of their sketches, until a round finds no new
+    link. The work so follows the number of texts, not of pairs.
     """
     plain = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("record"),
@@ -173,67 +199,82 @@ def near_duplicate_classes(
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sketches = pa.array([_sketch(s) for s in _shingles(batch.column("text"))], pa.list_(pa.int64()))
+            found = [(_sketch(s), len(s)) for s in _shingles(batch.column("text"))]
+            sketches = pa.array([s for s, _ in found], pa.list_(pa.int64()))
+            lengths = pa.array([n for _, n in found], pa.int64())
             rest = batch.drop_columns(["text"])
-            yield pa.RecordBatch.from_arrays([*rest.columns, sketches], names=[*rest.schema.names, "sketch"])
+            yield pa.RecordBatch.from_arrays(
+                [*rest.columns, sketches, lengths], names=[*rest.schema.names, "sketch", "length"]
+            )
 
-    schema = StructType([*plain.drop("text").schema, StructField("sketch", ArrayType(LongType()))])
+    schema = StructType(
+        [*plain.drop("text").schema, StructField("sketch", ArrayType(LongType())), StructField("length", LongType())]
+    )
     rows = stored(plain.mapInArrow(sketch, schema), "near-duplicates")
     # One row of each distinct text stands for its copies.
     distinct = stored(
         rows.where(F.size("sketch") > 0)
         .groupBy("h1", "h2")
-        .agg(F.min("row").alias("row"), F.first("sketch").alias("sketch")),
+        .agg(F.min("row").alias("row"), F.first("sketch").alias("sketch"), F.first("length").alias("length")),
         "near-duplicates",
     )
-    sketched = distinct.select("row", F.posexplode("sketch").alias("k", "tuple"))
+    sketched = distinct.select("row", "length", F.posexplode("sketch").alias("k", "tuple"))
     shared = sketched.groupBy("tuple").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     waiting = stored(sketched.join(shared, "tuple"), "near-duplicates")
     # Texts that agree with many others are the likeliest originals.
     weight = waiting.groupBy("row").agg(F.sum("n").alias("weight"))
-    texts = stored(
+    likeliest = waiting.join(weight, "row").groupBy("tuple").agg(F.max(F.struct("weight", "row", "length")).alias("likeliest"))
+    originals = stored(
+        waiting.join(likeliest, "tuple")
+        .where((F.col("row") != F.col("likeliest.row")) & _alike_in_length("length", "likeliest.length", least))
+        .groupBy(F.col("row").alias("a"), F.col("likeliest.row").alias("b"))
+        .agg(F.count(F.lit(1)).alias("agreed")),
+        "near-duplicates",
+    )
+    table = f"near_duplicate_texts_{uuid.uuid4().hex}"
+    texts = _bucketed(
         # Candidates grow with the corpus: a merge join at any size.
         rows.join(weight.hint("merge"), "row").select("row", F.coalesce(F.col("record")[text], F.lit("")).alias("text")),
-        "near-duplicates",
+        table,
     )
-    first = waiting.join(weight, "row").groupBy("tuple").agg(F.max(F.struct("weight", "row"))["row"].alias("b"))
-    pairs = waiting.join(first, "tuple").select(F.col("row").alias("a"), "b")
-    done = links = groups = None
+    first = stored(originals.groupBy("a").agg(F.max(F.struct("agreed", "b"))["b"].alias("b")), "near-duplicates")
+    links = stored(_compared(first, texts, least), "near-duplicates")
+    done = originals.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    turn = 0
     while True:
-        pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if done is not None:
-            pairs = pairs.join(done, ["a", "b"], "left_anti")
+        turn += 1
+        groups = connected_groups(links)
+        grouped = stored(
+            distinct.select("row").join(groups, "row", "left").select("row", F.coalesce("group", "row").alias("group")),
+            "near-duplicates",
+        )
+        of_tuple = waiting.join(grouped, "row")
+        several = of_tuple.groupBy("tuple").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        several = of_tuple.join(several.select("tuple"), "tuple").join(distinct.select("row", "sketch"), "row")
+        pairs = _neighbours(several, turn, least).distinct().join(done, ["a", "b"], "left_anti")
+        if turn == 1:
+            group_a = grouped.select(F.col("row").alias("a"), F.col("group").alias("group_a"))
+            group_b = grouped.select(F.col("row").alias("b"), F.col("group").alias("group_b"))
+            apart = originals.join(group_a, "a").join(group_b, "b").where("group_a != group_b")
+            pairs = pairs.union(apart.select("a", "b").join(first, ["a", "b"], "left_anti"))
         pairs = stored(pairs, "near-duplicates")
         alike = stored(_compared(pairs, texts, least), "near-duplicates")
-        done = pairs if done is None else done.union(pairs)
-        links = alike if links is None else links.union(alike)
-        found = not alike.isEmpty()
-        if found or groups is None:
-            groups = connected_groups(links)
-        if not found:
+        if alike.isEmpty():
             break
-        # One text of each group found so far stands for it in every tuple
-        # that several groups share, and meets those next to it.
-        grouped = waiting.join(groups, "row", "left").withColumn("group", F.coalesce("group", "row"))
-        fewer = grouped.groupBy("tuple", "group").agg(F.min(F.struct("row", "k")).alias("one"))
-        several = fewer.groupBy("tuple").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("tuple")
-        several = fewer.join(several, "tuple").select("tuple", "one.*")
-        pairs = _neighbours(several.join(distinct.select("row", "sketch"), "row"))
-    counts = (
-        links.select(F.explode(F.array("a", "b")).alias("same")).groupBy("same").agg(F.count(F.lit(1)).alias("n_links"))
-    )
+        links = links.union(alike)
+        done = done.union(pairs)
+    docs.sparkSession.sql(f"DROP TABLE {table}")
     groups = groups.withColumnRenamed("row", "same")
     of_text = distinct.select("h1", "h2", F.col("row").alias("same"))
     placed = (
         rows.select("row", "key", "h1", "h2")
         .join(of_text, ["h1", "h2"], "left")
         .join(groups, "same", "left")
-        .join(counts, "same", "left")
-        .select("row", "key", F.coalesce("group", "same", "row").alias("group"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select("row", "key", F.coalesce("group", "same", "row").alias("group"))
     )
     placed = stored(placed, "near-duplicates")
     lowest = placed.groupBy("group").agg(F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("lowest"))
     classes = placed.join(lowest, "group").select(
-        "row", F.col("lowest.key").alias("class_key"), "n_links", (F.col("row") == F.col("lowest.row")).alias("first")
+        "row", F.col("lowest.key").alias("class_key"), (F.col("row") == F.col("lowest.row")).alias("first")
     )
     return rows.select("row", "record").join(classes, "row").drop("row")

@@ -154,6 +154,14 @@ def test_near_copies_share_a_class(spark):
     assert sum(r["first"] for r in got.values()) == 5
 
 
+def test_two_groups_that_share_a_passage_stay_apart(spark):
+    passage, ends = prose(150, 20), [prose(150, 21), prose(150, 22)]
+    changed = lambda text, k: " ".join("x" if i == 7 * k else w for i, w in enumerate(text.split()))
+    texts = [changed(f"{passage} {end}", k) for end in ends for k in range(12)]
+    got = near_duplicates.near_duplicate_classes(docs(spark, texts)).collect()
+    assert {r["record"]["doc_id"]: r["class_key"] for r in got} == {i: 12 * (i // 12) for i in range(24)}
+
+
 def test_word_baseline_is_exact_and_the_tree_beats_it_on_new_text(spark):
     texts = [prose(80, i) for i in range(200)]
     got = suffix_tree_model.score_texts(docs(spark, texts), F.col("doc_id") % 5 != 1, frequent_words=50).collect()
