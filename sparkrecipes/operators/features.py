@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +37,9 @@ def merge_maps(df: DataFrame, entity: str, maps: str, name: str | None = None) -
     entities = df.select(entity).distinct()
     empty = F.create_map().cast(f"map<string,{value_type}>")
     return entities.join(merged, entity, "left").select(entity, F.coalesce(F.col(name), empty).alias(name))
+
+
+def transform_map(df: DataFrame, maps: str, fn: Callable[[Column], Column]) -> DataFrame:
+    """`df` with `fn` applied to every value of its maps; keys stay, and so
+    do NULL and empty maps."""
+    return df.withColumn(maps, F.transform_values(maps, lambda _, value: fn(value)))

@@ -30,10 +30,10 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     """`df` marked for broadcast when it has at most `max_rows` rows, else
     `df` unchanged so the join shuffles both sides.
 
-    The bound is checked with a job that stops counting after `max_rows + 1`
-    rows, so an unexpectedly large side is never copied to every executor.
+    The rows are counted first, so an unexpectedly large side is never
+    copied to every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

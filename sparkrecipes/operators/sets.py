@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrecipes.functions.bloom import bit_positions, bloom_size, might_contain
@@ -39,58 +40,65 @@ def anti_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right.select(key).distinct(), key, "left_anti").select(*left.columns)
 
 
+# Bits of one filter (8 KB). A larger key set gets more filters, not larger ones.
+FILTER_BITS = 1 << 16
+# Filters are copied to every executor up to this many (64 MB).
+MAX_BROADCAST_FILTERS = 1 << 13
+
+
 @dataclass(frozen=True)
-class BloomFilter:
-    """A built filter: a one-row DataFrame (`bits array<bigint>`) and its shape."""
+class BloomFilters:
+    """Built filters, one row each: `_part int, _bits array<bigint>`. A key
+    belongs to the filter that its hash names."""
 
-    bits: DataFrame
-    num_bits: int
+    rows: DataFrame
+    parts: int
     num_hashes: int
 
 
-# Filters above this many bits are not built; the exact join is used instead.
-MAX_BLOOM_BITS = 1 << 27
+def _part(key: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(-1), key), F.lit(parts)).cast("int")
 
 
-def build_bloom_filter(
-    df: DataFrame, key: str, expected_items: int = 1000, fpp: float = 0.01
-) -> BloomFilter | None:
-    """Build a Bloom filter over the distinct non-null values of `key`.
+def build_bloom_filters(df: DataFrame, key: str, expected_items: int = 1000, fpp: float = 0.01) -> BloomFilters:
+    """Bloom filters over the distinct non-null values of `key`.
 
-    The filter is sized for the larger of `expected_items` and the actual
-    number of distinct keys (one count over the small side), so the
-    false-positive rate holds even when the set outgrows the expectation.
-    Returns None when that size exceeds `MAX_BLOOM_BITS`.
+    There are enough filters for the larger of `expected_items` and the
+    actual number of distinct keys (one count over the small side), so the
+    false-positive rate holds for any number of keys.
 
     The bits are set with `bit_or` per 64-bit word, aggregated partially on
-    every partition, and gathered into one array row whose size is bounded
-    by the number of bits, not by the data.
+    every partition, and gathered into one array per filter, whose size is
+    fixed.
     """
     keys = df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("k")).distinct()
-    n = max(expected_items, keys.count())
-    m, k = bloom_size(n, fpp)
-    if m > MAX_BLOOM_BITS:
-        return None
-    words = (m + 63) // 64
-    positions = keys.select(F.explode(F.array(*bit_positions(F.col("k"), m, k))).alias("p"))
-    set_words = positions.groupBy((F.col("p") / 64).cast("int").alias("w")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("p") % 64).cast("int"))).alias("b")
+    bits, hashes = bloom_size(max(expected_items, keys.count()), fpp)
+    parts = math.ceil(bits / FILTER_BITS)
+    words = FILTER_BITS // 64
+    positions = keys.select(
+        _part(F.col("k"), parts).alias("_part"), F.explode(F.array(*bit_positions(F.col("k"), FILTER_BITS, hashes))).alias("p")
     )
-    all_words = df.sparkSession.range(words).select(F.col("id").cast("int").alias("w"))
-    bits = (
-        all_words.join(set_words, "w", "left")
-        .agg(F.sort_array(F.collect_list(F.struct("w", F.coalesce("b", F.lit(0).cast("bigint")).alias("b")))).alias("ws"))
-        .select(F.transform("ws", lambda x: x["b"]).alias("bits"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("p") % 64).cast("int"))
+    set_words = positions.select("_part", F.floor(F.col("p") / 64).cast("int").alias("w"), bit.alias("b"))
+    no_words = df.sparkSession.range(parts * words).select(
+        F.floor(F.col("id") / words).cast("int").alias("_part"), (F.col("id") % words).cast("int").alias("w"), F.lit(0).cast("bigint").alias("b")
     )
-    return BloomFilter(bits, m, k)
+    rows = (
+        set_words.union(no_words)
+        .groupBy("_part", "w")
+        .agg(F.bit_or("b").alias("b"))
+        .groupBy("_part")
+        .agg(F.sort_array(F.collect_list(F.struct("w", "b"))).alias("ws"))
+        .select("_part", F.transform("ws", lambda x: x["b"]).alias("_bits"))
+    )
+    return BloomFilters(rows, parts, hashes)
 
 
-def _probe(left: DataFrame, bloom: BloomFilter, key: str):
-    # The bit array enters as a scalar subquery: computed once and shipped
-    # with the plan, with no join against the large side.
-    return might_contain(
-        bloom.bits.scalar(), F.col(key).cast("string"), bloom.num_bits, bloom.num_hashes
-    )
+def _probe(left: DataFrame, filters: BloomFilters, key: str, how: str) -> DataFrame:
+    k = F.col(key).cast("string")
+    held = might_contain(F.col("_bits"), k, FILTER_BITS, filters.num_hashes)
+    rows = F.broadcast(filters.rows) if filters.parts <= MAX_BROADCAST_FILTERS else filters.rows
+    return left.join(rows, (_part(k, filters.parts) == F.col("_part")) & held, how)
 
 
 def bloom_semi_join(
@@ -100,10 +108,7 @@ def bloom_semi_join(
     """Rows of `left` whose `key` may be in `right`: every true member is kept,
     plus the rows of roughly `fpp` of the other distinct keys. With
     `exact=True` the candidates are confirmed by a semi join."""
-    bloom = build_bloom_filter(right, key, expected_items, fpp)
-    if bloom is None:
-        return semi_join(left, right, key)
-    out = left.where(_probe(left, bloom, key))
+    out = _probe(left, build_bloom_filters(right, key, expected_items, fpp), key, "left_semi")
     return semi_join(out, right, key) if exact else out
 
 
@@ -112,14 +117,11 @@ def bloom_difference(
     exact: bool = False,
 ) -> DataFrame:
     """Rows of `left` whose `key` is surely not in `right` (NULL keys
-    included): the complement of `bloom_semi_join` with the same filter.
+    included): the complement of `bloom_semi_join` with the same filters.
     With `exact=True` the filtered-out candidates that an anti join clears
     are added back."""
-    bloom = build_bloom_filter(right, key, expected_items, fpp)
-    if bloom is None:
-        return anti_join(left, right, key)
-    hit = _probe(left, bloom, key)
-    out = left.where(~hit | F.col(key).isNull())
+    filters = build_bloom_filters(right, key, expected_items, fpp)
+    out = _probe(left, filters, key, "left_anti")
     if exact:
-        out = out.unionByName(anti_join(left.where(hit), right, key))
+        out = out.unionByName(anti_join(_probe(left, filters, key, "left_semi"), right, key))
     return out

@@ -51,36 +51,56 @@ def merge_distinct_sketches(
     )
 
 
-def _bound_fractions(accuracy: int) -> tuple[float, float]:
-    # The summary's rank error is at most n / accuracy, so quantiles taken
-    # 2 / accuracy either side of the middle bracket every exact median and
-    # leave at most about 6 / accuracy of the values strictly between.
-    margin = 2.0 / accuracy
-    return 0.5 - margin, 0.5 + margin
-
-
-def median_bounds(df: DataFrame, value: str, accuracy: int = 10_000) -> DataFrame:
-    """One row (lower, upper) bracketing the median of the non-null values."""
-    lo, hi = _bound_fractions(accuracy)
-    q = F.percentile_approx(F.col(value), [lo, hi], accuracy)
-    return df.where(F.col(value).isNotNull()).agg(q.alias("q")).select(
-        F.col("q")[0].cast("double").alias("lower"), F.col("q")[1].cast("double").alias("upper")
-    )
+def median_bounds(df: DataFrame, value: str, share: float = 0.01, buckets: int = 4096) -> DataFrame:
+    """One row (lower, upper) bracketing the median of the non-null, finite
+    values, with at most `share` of them strictly in between.
 
-
-def median_bounds_by_key(
-    df: DataFrame, key: str | Sequence[str], value: str, accuracy: int = 1_000
-) -> DataFrame:
-    """Per key, (lower, upper) bracketing the median of its values. Rows
-    whose value is NULL must be removed by the caller (NaN too, for doubles)."""
-    lo, hi = _bound_fractions(accuracy)
+    Values are counted in equally wide buckets, and the bucket in the middle
+    is cut up again while it holds too many. Counts don't depend on the order
+    of rows, so neither do the bounds. Each round returns one row.
+    """
+    values = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
+    n, lower, upper = values.agg(F.count("v"), F.min("v"), F.max("v")).first()
+    below, inside = 0, n
+    while inside > share * n and lower < upper:
+        place = F.floor((F.col("v") - lower) / (upper - lower) * buckets)
+        counts = (
+            values.where(F.col("v").between(lower, upper))
+            .groupBy(F.least(place, F.lit(buckets - 1)).alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+        )
+        end = F.sum("n").over(Window.orderBy("bucket")) + below
+        ranked = counts.select("*", end.alias("end"), (end - F.col("n")).alias("start"))
+        holds = lambda k: (F.col("start") <= k) & (F.col("end") > k)
+        found = ranked.where(holds((n - 1) // 2) | holds(n // 2)).orderBy("bucket").collect()
+        if len(found) == 2:
+            # The two middle values are the last and the first of their buckets.
+            lower, upper = found[0]["high"], found[1]["low"]
+            break
+        lower, upper, inside, below = found[0]["low"], found[0]["high"], found[0]["n"], found[0]["start"]
+    return df.sparkSession.createDataFrame([(lower, upper)], "lower double, upper double")
+
+
+def median_bounds_by_key(df: DataFrame, key: str | Sequence[str], value: str) -> DataFrame:
+    """Per key, its two middle values (lower, upper), which bracket every
+    median. Rows whose value is NULL must be removed by the caller (NaN too,
+    for doubles).
+
+    Equal values of a key are counted before they are ranked, so a task
+    orders a key's distinct values and not its rows.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(
-        F.percentile_approx(F.col(value), [lo, hi], accuracy).alias("q")
-    ).select(
-        *keys,
-        F.col("q")[0].cast("double").alias("lower"),
-        F.col("q")[1].cast("double").alias("upper"),
+    counts = df.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    ends = counts.withColumn("_end", F.sum("_n").over(Window.partitionBy(*keys).orderBy("_v")))
+    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_all"))
+    same = [ends[k].eqNullSafe(totals[k]) for k in keys]
+    return (
+        ends.join(totals, same)
+        .groupBy(*[ends[k] for k in keys])
+        .agg(
+            F.min(F.when(F.col("_end") > F.floor((F.col("_all") - 1) / 2), F.col("_v"))).alias("lower"),
+            F.min(F.when(F.col("_end") > F.floor(F.col("_all") / 2), F.col("_v"))).alias("upper"),
+        )
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrecipes.functions.vectors import cosine_from_parts, dot, squared_norm, usable_vector
-from sparkrecipes.operators.joins import MAX_KEY_ROWS_PER_TASK, spread_join
+from sparkrecipes.operators.joins import MAX_KEY_ROWS_PER_TASK, broadcast_if_bounded, spread_join
 
 
 def usable_vectors(df: DataFrame, key: str, vec: str, length: int) -> DataFrame:
@@ -188,3 +188,25 @@ def nearest_neighbours(
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         key, F.col("rank").cast("int").alias("rank"), neighbour, name
     )
+
+
+def closest_query(df: DataFrame, queries: DataFrame, key: str, vec: str, length: int, name: str) -> DataFrame:
+    """`key, name, cosine`: for every row of `df` the key of the query vector
+    with the highest cosine, equal ones by lowest key. Both inputs hold one
+    vector a key; one of another length than `length` stops the job.
+
+    A first pass keeps the highest cosine of a row, which needs no sort, and
+    a second one finds the queries that reach it.
+    """
+
+    def checked(rows: DataFrame) -> DataFrame:
+        wrong = F.raise_error(F.lit("vectors to be scored differ in length"))
+        return rows.select(key, F.when(F.size(vec) == length, F.col(vec)).otherwise(wrong).alias(vec))
+
+    asked = broadcast_if_bounded(checked(queries).select(F.col(key).alias(name), F.col(vec).alias("_query")))
+    norms = squared_norm(vec, length), squared_norm("_query", length)
+    score = cosine_from_parts(dot(vec, "_query", length), *norms)
+    rows = checked(df)
+    best = rows.crossJoin(asked).groupBy(key).agg(F.max(score).alias("cosine"))
+    reached = rows.join(best, key).crossJoin(asked).where(score == F.col("cosine"))
+    return reached.groupBy(key, "cosine").agg(F.min(name).alias(name)).select(key, name, "cosine")

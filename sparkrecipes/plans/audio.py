@@ -58,3 +58,32 @@ SELECT track, rank, neighbour, cosine FROM (
   SELECT *, (row_number() OVER (PARTITION BY track ORDER BY cosine DESC, neighbour))::INTEGER AS rank FROM s
 ) WHERE rank <= 10
 """
+
+
+def score_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """For every track that isn't blocked, the blocked track that sounds most
+    like it: finds blocked recordings uploaded again."""
+    finite = F.forall("vec", lambda x: F.abs(x) < float("inf"))
+    tracks = _vectors(spark, folder).where(finite).select("track", "vec")
+    blocked = read_table(spark, folder, "blocked_tracks").select("track").distinct()
+    return vectors.closest_query(
+        tracks.join(blocked, "track", "left_anti"),
+        tracks.join(blocked, "track", "left_semi"),
+        "track",
+        "vec",
+        VECTOR_LENGTH,
+        "blocked_track",
+    )
+
+
+SCORE_CATALOGUE_SQL = """
+WITH v AS (SELECT DISTINCT track, vec FROM track_vectors
+           WHERE vec IS NOT NULL AND len(vec) = 16
+             AND len(list_filter(vec, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+             AND len(list_filter(vec, lambda x: x <> 0)) > 0),
+q AS (SELECT * FROM v WHERE track IN (SELECT track FROM blocked_tracks))
+SELECT v.track, q.track AS blocked_track,
+       list_dot_product(v.vec, q.vec) / sqrt(list_dot_product(v.vec, v.vec) * list_dot_product(q.vec, q.vec)) AS cosine
+FROM v, q WHERE v.track NOT IN (SELECT track FROM q)
+QUALIFY row_number() OVER (PARTITION BY v.track ORDER BY cosine DESC, q.track) = 1
+"""

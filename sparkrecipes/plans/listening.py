@@ -3,7 +3,7 @@ joined where needed with `user_meta`, `track_meta` and `blocked_tracks`."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrecipes.functions.time import utc_day, utc_hour
@@ -104,8 +104,8 @@ def daily_active_users_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def median_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """Bounds on the median play time from a quantile sketch."""
-    return sketches.median_bounds(_t(spark, folder, "plays"), "timestamp", accuracy=10_000)
+    """Bounds on the median play time from counts in value buckets."""
+    return sketches.median_bounds(_t(spark, folder, "plays"), "timestamp")
 
 
 def median_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -490,3 +490,33 @@ INGEST_PLAYS_SQL = """
 SELECT DISTINCT "user", track, "timestamp" FROM plays
 WHERE "user" IS NOT NULL AND track IS NOT NULL AND "timestamp" IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- retention
+
+
+def listener_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the users who first listened in a week (from Monday, UTC)
+    listened in each later week.
+
+    A user's plays reduce to their distinct weeks before the shuffle, so no
+    account is too active for one task.
+    """
+    plays = _t(spark, folder, "plays").where("user IS NOT NULL AND timestamp IS NOT NULL")
+    weeks = plays.groupBy("user").agg(F.collect_set(F.trunc(utc_day("timestamp"), "week")).alias("weeks"))
+    active = weeks.select(F.array_min("weeks").alias("cohort"), F.explode("weeks").alias("week"))
+    after = (F.date_diff("week", "cohort") / 7).cast("int")
+    counts = active.groupBy("cohort", after.alias("weeks_after")).agg(F.count(F.lit(1)).alias("listeners"))
+    # Everybody in a cohort listened in its own week.
+    everybody = F.max("listeners").over(Window.partitionBy("cohort"))
+    return counts.withColumn("share", F.col("listeners") / everybody)
+
+
+LISTENER_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT "user", date_trunc('week', epoch_ms("timestamp"))::DATE AS week FROM plays
+           WHERE "user" IS NOT NULL AND "timestamp" IS NOT NULL),
+c AS (SELECT "user", min(week) AS cohort FROM w GROUP BY "user"),
+n AS (SELECT cohort, count(*) AS users FROM c GROUP BY cohort)
+SELECT cohort, ((week - cohort) // 7)::INTEGER AS weeks_after, count(*)::BIGINT AS listeners, count(*) / any_value(users) AS share
+FROM w JOIN c USING ("user") JOIN n USING (cohort) GROUP BY ALL
+"""

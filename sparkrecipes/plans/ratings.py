@@ -174,6 +174,6 @@ SELECT "user", rank, item, score FROM (
 
 
 def score_median_bounds_per_item(spark: SparkSession, folder: str) -> DataFrame:
-    """Per item, bounds on the median of its usable scores from quantile sketches."""
+    """Per item, bounds on the median of its usable scores: the two middle ones."""
     r = _ratings(spark, folder).where(usable("score"))
-    return sketches.median_bounds_by_key(r, "item", "score", accuracy=1_000)
+    return sketches.median_bounds_by_key(r, "item", "score")

@@ -30,13 +30,17 @@ def _matches(found: StructType, wanted: StructType) -> bool:
 
 def split_by_schema(spark: SparkSession, path: str, schema: StructType) -> tuple[list[str], list[str]]:
     """The files under `path` whose own schema holds every column of
-    `schema` with its type, and the others. Only parquet footers are read."""
+    `schema` with its type, and the others. Only parquet footers are read.
+    An error while reading one is raised, unless the file is no parquet."""
     files = spark.read.schema(schema).parquet(path).inputFiles()
     accepted, rejected = [], []
     for f in sorted(files):
         try:
             ok = _matches(spark.read.parquet(f).schema, schema)
-        except Exception:
+        except Exception as error:
+            # A storage fault says nothing about the file.
+            if "is not a Parquet file" not in str(error):
+                raise
             ok = False
         (accepted if ok else rejected).append(f)
     return accepted, rejected
@@ -59,8 +63,8 @@ def ingest_files(
 ) -> IngestResult:
     """Load the files under `input_path` with a fixed schema into a clean table.
 
-    Files whose schema does not match are rejected (listed in the result and
-    not read). Rows with a NULL in any column are written to the quarantine
+    Files whose schema does not match are rejected: not read, and listed in
+    the result and in the table `<quarantine_path>_files`. Rows with a NULL in any column are written to the quarantine
     table; the other rows are de-duplicated on `key` (all columns by
     default) and written to the clean table. Both tables are replaced
     through Spark's commit protocol, so a rerun on the same input produces
@@ -74,6 +78,8 @@ def ingest_files(
     else:
         raw = spark.createDataFrame([], schema)
     ok = complete_rows(raw, cols)
+    names = spark.createDataFrame([(f,) for f in rejected], "file string")
+    names.write.mode("overwrite").parquet(f"{quarantine_path}_files")
     raw.where(~ok).write.mode("overwrite").parquet(quarantine_path)
     raw.where(ok).dropDuplicates(key or cols).write.mode("overwrite").parquet(clean_path)
     return IngestResult(clean_path, quarantine_path, accepted, rejected)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkrecipes.functions.numeric import usable
+from sparkrecipes.operators import sets, sketches
 from sparkrecipes.plans import listening, ratings
+from sparkrecipes.sources import ingest
 from sparkrecipes.sources.tables import read_table
 
 
@@ -83,3 +85,34 @@ def test_bloom_jobs_split_plays(spark, folder):
     off = plays.where(F.col("track").isNotNull()).select("track").distinct().subtract(blocked.select("track").distinct())
     false_pos = semi.select("track").distinct().subtract(blocked.select("track").distinct()).count()
     assert false_pos <= 0.03 * off.count()
+
+
+def test_medians_ignore_the_order_of_rows(spark, folder):
+    plays, scores = read_table(spark, folder, "plays"), read_table(spark, folder, "ratings").where(usable("score"))
+    mixed = lambda df: df.repartition(7, F.rand(5))
+    assert sketches.median_bounds(plays, "timestamp").first() == sketches.median_bounds(mixed(plays), "timestamp").first()
+    by_item = [sketches.median_bounds_by_key(df, "item", "score") for df in (scores, mixed(scores))]
+    assert by_item[0].exceptAll(by_item[1]).isEmpty()
+
+
+def test_many_keys_fill_several_filters(spark):
+    keys = spark.range(30_000).select(F.col("id").cast("string").alias("k"))
+    assert sets.build_bloom_filters(keys, "k").parts > 1
+    found = sets.bloom_semi_join(spark.range(60_000).select(F.col("id").cast("string").alias("k")), keys, "k")
+    assert found.join(keys, "k", "left_semi").count() == 30_000
+    assert found.count() <= 30_900
+
+
+def test_only_files_that_are_no_plays_are_rejected(spark, work, tmp_path, monkeypatch):
+    spark.createDataFrame([("u", "t", 1), (None, "t", 2)], "user string, track string, timestamp bigint").coalesce(1).write.parquet(f"{tmp_path}/in")
+    (tmp_path / "in" / "broken.parquet").write_text("made up for the test")
+    result = ingest.ingest_files(spark, f"{tmp_path}/in", f"{work}/clean", f"{work}/aside")
+    assert [f.rsplit("/", 1)[1] for f in result.rejected_files] == ["broken.parquet"]
+    assert spark.read.parquet(f"{work}/aside_files").count() == spark.read.parquet(result.clean).count() == 1
+
+    def fault(*_):
+        raise OSError("connection lost")
+
+    monkeypatch.setattr(ingest, "_matches", fault)
+    with pytest.raises(OSError):
+        ingest.split_by_schema(spark, f"{tmp_path}/in", spark.read.parquet(result.clean).schema)
