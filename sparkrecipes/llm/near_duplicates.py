@@ -28,6 +28,8 @@ from sparkrecipes.session import work_folder
 SHINGLE = 5
 HASHES = 20
 TUPLE = 4
+# A text is sent once for so many others that it is compared with.
+TOGETHER = 256
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -113,7 +115,8 @@ def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The rows `a, b` of `pairs` whose texts are near duplicates.
 
     `texts` is bucketed by row, so looking a text up moves no other texts.
-    Only the texts `a` are then sent to their `b`, which many may share.
+    Many `a` may share one `b`, up to a large part of the corpus. Such a `b`
+    is copied and its `a` are dealt over the copies, so no task gets them all.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,10 +127,16 @@ def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
                 alike = pa.array([similarity(a, b, least) >= least for a, b in both], pa.bool_())
                 yield some.select(["a", "b"]).filter(alike)
 
-    others = pairs.select("b").distinct().join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
+    copies = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).cast("int").alias("copies"))
+    several = copies.where("copies > 1")
+    dealt = pairs.join(several, "b", "left").select(
+        "a", "b", F.pmod(F.xxhash64("a"), F.coalesce("copies", F.lit(1))).cast("int").alias("copy")
+    )
+    others = texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")).join(copies, "b")
+    others = others.select("b", "text_b", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
     return (
-        pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(others, "b")
+        dealt.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(others, ["b", "copy"])
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(compare, "a bigint, b bigint")
     )

@@ -191,3 +191,14 @@ def test_documents_across_blocks_are_stitched(spark, tmp_path, block):
     assert by_file == {
         "a": [(0, 1, True), (2, 0, True), (3, 6, True), (10, 1, False)], "b": [(0, 0, True)], "c": [(0, 4, False)], "d": []
     }
+
+
+def test_near_copies_of_one_text_are_dealt_over_its_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TOGETHER", 3)
+    words = [f"word{i}" for i in range(60)]
+    texts = [" ".join([*words[:-1], f"end{i}"]) for i in range(20)] + ["something else that is alone in here"]
+    got = near_duplicates.near_duplicate_classes(docs(spark, texts)).collect()
+    keys = {r["record"]["doc_id"]: r["class_key"] for r in got}
+    lowest, alone = min(keys), max(keys)
+    assert keys == {k: alone if k == alone else lowest for k in keys}
+    assert sum(r["first"] for r in got) == 2
