@@ -3,6 +3,9 @@ indexes and TF-IDF. Every line counts, repeated lines included."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,6 +134,28 @@ SELECT doc, rank, term, score FROM (
 """
 
 
+def search_documents(
+    spark: SparkSession, folder: str, queries: Sequence[str] = ("Verin quida", "berzan, ASHRIN", "kalo"), k: int = 10
+) -> DataFrame:
+    """The k documents that match each free-text query best, by the summed
+    TF-IDF of the query's distinct terms; ties by document."""
+    wanted = sorted({(q, t.lower()) for q in queries for t in re.findall(T.TERM_PATTERN, q)})
+    terms = spark.createDataFrame(wanted, "query string, term string")
+    # The list of terms reaches the stored term counts, so only they are joined.
+    scores = T.tf_idf(_lines(spark, folder), "doc", "text").where(F.col("term").isin([t for _, t in wanted]))
+    found = scores.join(terms, "term").groupBy("query", "doc").agg(F.sum("score").alias("score")).where("score > 0")
+    return ranking.top_k_per_key(found, "query", "score", k, ties=["doc"]).select("query", "rank", "doc", "score")
+
+
+SEARCH_DOCUMENTS_SQL = f"""
+WITH q AS (SELECT unnest(['Verin quida', 'berzan, ASHRIN', 'kalo']) AS query),
+t AS (SELECT DISTINCT query, lower(unnest(regexp_extract_all(query, '[A-Za-z0-9_]+'))) AS term FROM q),
+s AS (SELECT query, doc, sum(score) AS score FROM ({TF_IDF_SQL}) JOIN t USING (term) GROUP BY ALL HAVING sum(score) > 0)
+SELECT query, (row_number() OVER (PARTITION BY query ORDER BY score DESC, doc))::INTEGER AS rank, doc, score
+FROM s QUALIFY rank <= 10
+"""
+
+
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Number of documents holding each lower-cased term."""
     return T.document_frequency(_lines(spark, folder), "doc", "text")
