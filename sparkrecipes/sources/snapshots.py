@@ -19,7 +19,10 @@ from pyspark.errors import AnalysisException
 def _versions(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        # Only a missing table may be started anew; an unreadable one may not.
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
