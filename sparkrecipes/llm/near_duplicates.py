@@ -7,6 +7,10 @@ if they share the shingles in the same order, which follows their edit
 similarity rather than their vocabulary. Texts that agree on a tuple are
 compared: their shared shingles are aligned within a band, and the texts are
 near duplicates if aligned shingles make up enough of all they have.
+
+Sketches find most links at little cost, but can miss some. What they leave
+apart is therefore also looked up by its rarest shingles: two texts that are
+similar enough can't differ in all of those.
 """
 
 from __future__ import annotations
@@ -106,6 +110,106 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return shared / (len(a) + len(b) - shared)
 
 
+def _slots(shingles: np.ndarray, n: int) -> np.ndarray:
+    return (shingles & np.uint64(n - 1)).astype(np.int64)
+
+
+def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
+    """How many shingles of all `texts` fall into each of `n` slots."""
+    width = min(n, 1 << 16)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n, np.int64)
+        for batch in batches:
+            for shingles in _shingles(batch.column("text")):
+                np.add.at(total, _slots(shingles, n), 1)
+        for k, part in enumerate(total.reshape(-1, width)):
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([part.tobytes()])], names=["part", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(width, np.int64)
+        for counts in table.column("counts"):
+            total += np.frombuffer(counts.as_py(), np.int64)
+        return pa.table({"part": table.column("part")[:1], "counts": [total.tobytes()]})
+
+    schema = "part bigint, counts binary"
+    found = texts.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
+    out = np.zeros((n // width, width), np.int64)
+    for part, counts in found:
+        out[part] = np.frombuffer(counts, np.int64)
+    return out.ravel()
+
+
+def _rarest(shingles: np.ndarray, frequencies: np.ndarray, least: float) -> np.ndarray:
+    """The shingles of which a text that is similar enough has at least one
+    among its own rarest, rarest first.
+
+    That holds for any order that is the same for all texts. With the rarest
+    first, few texts meet that have no more in common.
+    """
+    size = min(len(shingles), int((1 - least) * len(shingles) + 1e-6) + 1)
+    return shingles[np.lexsort((shingles, frequencies[_slots(shingles, len(frequencies))]))[:size]]
+
+
+def _by_rarest(texts: DataFrame, distinct: DataFrame, least: float) -> DataFrame:
+    """`tuple, row, length, place` for the rarest shingles of the `distinct`
+    texts, as far as several texts have them among theirs."""
+    total = distinct.agg(F.sum("length")).first()[0] or 0
+    frequencies = _frequencies(texts, 1 << min(22, max(12, (total // 16).bit_length())))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rarest = [_rarest(s, frequencies, least).view(np.int64) for s in _shingles(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), pa.array(rarest, pa.list_(pa.int64()))], names=["row", "rarest"]
+            )
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A batch's last row waits for the next batch, which tells if it is alone.
+        last, joined = None, False
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = pa.Table.from_batches([last, batch] if last else [batch]).combine_chunks().to_batches()[0]
+            key = rows.column("tuple").to_numpy()
+            same = np.concatenate([[joined], key[1:] == key[:-1]])
+            yield rows.slice(0, len(rows) - 1).filter(pa.array(same[:-1] | same[1:]))
+            last, joined = rows.slice(len(rows) - 1), bool(same[-1])
+        if joined:
+            yield last
+
+    return (
+        texts.select("row", "text")
+        .mapInArrow(pick, "row bigint, rarest array<bigint>")
+        .join(distinct.select("row", "length"), "row")
+        .select("row", "length", F.posexplode("rarest").alias("place", "tuple"))
+        .select("tuple", "row", "length", "place")
+        .repartition("tuple")
+        .sortWithinPartitions("tuple")
+        .mapInArrow(met, "tuple bigint, row bigint, length bigint, place int")
+    )
+
+
+def _apart(met: DataFrame, least: float) -> DataFrame:
+    """All pairs `a < b` of rows from different groups that share a `tuple`
+    and can still be similar enough.
+
+    Rows outside a tuple's largest group are joined with all of the tuple, so
+    that no more than twice the pairs sought are looked at.
+    """
+    sizes = met.groupBy("tuple", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("tuple").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups"))
+    left = met.join(largest.where("groups > 1"), "tuple").where("group != largest").alias("l")
+    # Of the first shared shingle in the common order, all other shared ones come after.
+    shared = F.least(F.col("l.length") - F.col("l.place"), F.col("r.length") - F.col("r.place"))
+    enough = shared >= F.lit(least / (1 + least)) * (F.col("l.length") + F.col("r.length")) - 1e-6
+    once = (F.col("r.group") == F.col("l.largest")) | (F.col("l.row") < F.col("r.row"))
+    return (
+        left.join(met.alias("r"), (F.col("l.tuple") == F.col("r.tuple")) & (F.col("l.group") != F.col("r.group")) & once & enough)
+        .select(F.least("l.row", "r.row").alias("a"), F.greatest("l.row", "r.row").alias("b"))
+    )
+
+
 def _alike_in_length(a: str, b: str, least: float) -> Column:
     """False where the numbers of shingles alone rule out `least`."""
     return F.least(a, b) >= F.lit(least) * F.greatest(a, b)
@@ -142,13 +246,12 @@ def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     )
 
 
-def _neighbours(agreed: DataFrame, turn: int, least: float) -> DataFrame:
+def _neighbours(agreed: DataFrame, following: Column, least: float) -> DataFrame:
     """Pairs `a < b` of rows from different groups that are next to each other
-    among those with one `tuple`.
+    among those with one `tuple`, in the order of `following`.
 
-    The rest of the sketch gives the order, so neighbours agree on more of
-    it; every turn orders by another part. The rows are sorted as a whole,
-    which splits a tuple that very many rows share over several tasks.
+    The rows are sorted as a whole, which splits a tuple that very many rows
+    share over several tasks.
     """
     columns = ["tuple", "row", "group", "length"]
 
@@ -163,7 +266,6 @@ def _neighbours(agreed: DataFrame, turn: int, least: float) -> DataFrame:
             a, b = np.minimum(row[at], row[at + 1]), np.maximum(row[at], row[at + 1])
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    following = F.slice(F.concat("sketch", "sketch"), (F.col("k") + 3 * turn - 1) % HASHES + 1, 3)
     return (
         agreed.select(*columns, following.alias("following"))
         .repartitionByRange("tuple", "following", "row")
@@ -197,7 +299,10 @@ def near_duplicate_classes(
     likeliest original among those it agrees with. Later rounds compare
     only texts of different groups: with the other originals, and with those
     next to them in the order of their sketches, until a round finds no new
-    link. The work so follows the number of texts, not of pairs.
+    link; then with those next to them by length among texts with the same
+    rare shingle. The work so far follows the number of texts, not of pairs.
+    The last round compares all texts that are still in different groups and
+    could be similar enough by their rarest shingles, so no link is missed.
     """
     plain = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("record"),
@@ -240,27 +345,38 @@ def near_duplicate_classes(
         .agg(F.count(F.lit(1)).alias("agreed")),
         "near-duplicates",
     )
+    rarest = stored(_by_rarest(rows.select("row", F.coalesce(F.col("record")[text], F.lit("")).alias("text")), distinct, least), "near-duplicates")
+    candidates = weight.select("row").union(rarest.select("row")).distinct()
     table = f"near_duplicate_texts_{uuid.uuid4().hex}"
     texts = _bucketed(
         # Candidates grow with the corpus: a merge join at any size.
-        rows.join(weight.hint("merge"), "row").select("row", F.coalesce(F.col("record")[text], F.lit("")).alias("text")),
+        rows.join(candidates.hint("merge"), "row").select("row", F.coalesce(F.col("record")[text], F.lit("")).alias("text")),
         table,
     )
     first = stored(originals.groupBy("a").agg(F.max(F.struct("agreed", "b"))["b"].alias("b")), "near-duplicates")
     links = stored(_compared(first, texts, least), "near-duplicates")
     done = originals.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    turn = 0
-    while True:
+    turn, ways = 0, ["sketches", "neighbours", "all"]
+    while ways:
         turn += 1
         groups = connected_groups(links)
         grouped = stored(
             distinct.select("row").join(groups, "row", "left").select("row", F.coalesce("group", "row").alias("group")),
             "near-duplicates",
         )
-        of_tuple = waiting.join(grouped, "row")
+        of_tuple = (waiting if ways[0] == "sketches" else rarest).join(grouped, "row")
         several = of_tuple.groupBy("tuple").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        several = of_tuple.join(several.select("tuple"), "tuple").join(distinct.select("row", "sketch"), "row")
-        pairs = _neighbours(several, turn, least).distinct().join(done, ["a", "b"], "left_anti")
+        several = of_tuple.join(several.select("tuple"), "tuple")
+        if ways[0] == "sketches":
+            # The rest of the sketch gives the order, so neighbours agree on
+            # more of it; every turn orders by another part.
+            following = F.slice(F.concat("sketch", "sketch"), (F.col("k") + 3 * turn - 1) % HASHES + 1, 3)
+            pairs = _neighbours(several.join(distinct.select("row", "sketch"), "row"), following, least)
+        elif ways[0] == "neighbours":
+            pairs = _neighbours(several, F.col("length"), least)
+        else:
+            pairs = _apart(stored(several, "near-duplicates"), least)
+        pairs = pairs.distinct().join(done, ["a", "b"], "left_anti")
         if turn == 1:
             group_a = grouped.select(F.col("row").alias("a"), F.col("group").alias("group_a"))
             group_b = grouped.select(F.col("row").alias("b"), F.col("group").alias("group_b"))
@@ -268,10 +384,11 @@ def near_duplicate_classes(
             pairs = pairs.union(apart.select("a", "b").join(first, ["a", "b"], "left_anti"))
         pairs = stored(pairs, "near-duplicates")
         alike = stored(_compared(pairs, texts, least), "near-duplicates")
-        if alike.isEmpty():
-            break
         links = links.union(alike)
         done = done.union(pairs)
+        if ways[0] == "all" or alike.isEmpty():
+            ways = ways[1:]
+    groups = connected_groups(links)
     docs.sparkSession.sql(f"DROP TABLE {table}")
     groups = groups.withColumnRenamed("row", "same")
     of_text = distinct.select("h1", "h2", F.col("row").alias("same"))

@@ -202,3 +202,14 @@ def test_near_copies_of_one_text_are_dealt_over_its_copies(spark, monkeypatch):
     lowest, alone = min(keys), max(keys)
     assert keys == {k: alone if k == alone else lowest for k in keys}
     assert sum(r["first"] for r in got) == 2
+
+
+def test_no_near_copy_is_lost_around_a_common_passage(spark):
+    # All texts share most of their words, but only the two of a pair enough.
+    passage, texts = prose(200, 30), []
+    for i in range(1500):
+        own = prose(40 + 7 * i % 60, 1000 + i).split()
+        changed = (200 + len(own)) // 10
+        texts += [" ".join([passage, *own]), " ".join([passage, *own[:-changed], prose(changed, 5000 + i)])]
+    got = near_duplicates.near_duplicate_classes(docs(spark, texts)).collect()
+    assert {r["record"]["doc_id"]: r["class_key"] for r in got} == {i: i - i % 2 for i in range(3000)}
