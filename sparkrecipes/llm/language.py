@@ -72,13 +72,15 @@ def language_samples(
     labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = 160, chars: int = 300
 ) -> tuple[tuple[str, bytes], ...]:
     """Sample text per language: from `texts` texts picked by a hash, one
-    piece of `chars` letters each, at a place picked by the same hash."""
+    piece of `chars` letters each, at a place picked by the same hash. Equal
+    texts count once, so copies take no other text's place."""
     pick = F.xxhash64(text)
     place = F.pmod(pick, F.greatest(F.length("_letters") - chars, F.lit(0)) + 1) + 1
     by_hash = Window.partitionBy(lang).orderBy("_pick", "_key")
     rows = (
         labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-        .select(lang, text, pick.alias("_pick"), F.length(text).alias("_key"))
+        .groupBy(lang, pick.alias("_pick"), F.length(text).alias("_key"))
+        .agg(F.min(text).alias(text))
         .withColumn("_n", F.row_number().over(by_hash))
         .where(F.col("_n") <= texts)
         .withColumn("_letters", letters(F.col(text)))

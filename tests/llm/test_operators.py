@@ -213,3 +213,9 @@ def test_no_near_copy_is_lost_around_a_common_passage(spark):
         texts += [" ".join([passage, *own]), " ".join([passage, *own[:-changed], prose(changed, 5000 + i)])]
     got = near_duplicates.near_duplicate_classes(docs(spark, texts)).collect()
     assert {r["record"]["doc_id"]: r["class_key"] for r in got} == {i: i - i % 2 for i in range(3000)}
+
+
+def test_copies_take_no_place_in_the_language_samples(spark):
+    texts = [prose(20, i) for i in range(30)]
+    samples = lambda some: language.language_samples(docs(spark, some, lang=["aa"] * len(some)), texts=10)
+    assert samples([t for t in texts for _ in range(20)]) == samples(texts)
