@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkrecipes.session import work_folder
+from sparkrecipes.sources.interim import stored
+
+__all__ = ["let", "stored"]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -17,14 +19,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     would repeat the work for every use, and for every element in a lambda.
     """
     return F.transform(F.array(value), body)[0]
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """`df` written to the shared work folder and read back.
-
-    Later steps and retried tasks then see the same rows and row ids, at the
-    cost of one write instead of a recomputation.
-    """
-    path = work_folder(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

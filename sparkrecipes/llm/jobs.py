@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrecipes.llm import decontamination, language, lines, mixing, private_data, quality, sharding, suffix_tree_model
+from sparkrecipes.llm import toxicity as toxic_texts
 from sparkrecipes.llm import near_duplicates as copies
 from sparkrecipes.session import work_folder
 from sparkrecipes.sources.tables import read_table
@@ -112,3 +113,15 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "record.doc_id", "record.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of three
+    quarters of them, with the examples that speak for it."""
+    docs = _documents(spark, folder).select("doc_id", "text", (_part("doc_id", 4) == 2).alias("held_out"))
+    known = docs.where(~F.col("held_out"))
+    examples = toxic_texts.pick_examples(known, read_table(spark, folder, "labels"), "doc_id", "text", "toxic")
+    found = toxic_texts.score_toxicity(docs, examples)
+    return found.select(
+        "doc_id", "held_out", "score", F.when(F.col("score") >= threshold, 1).otherwise(0).alias("predicted"), "evidence"
+    )
