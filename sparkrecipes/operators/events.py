@@ -11,10 +11,12 @@ first event of the next slice back across the boundary. The answers are exact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkrecipes.functions.time import time_bucket
+from sparkrecipes.functions.time import MS_PER_DAY, time_bucket
 
 HOUR_MS = 3_600_000
 
@@ -143,6 +145,88 @@ def followed_by(
     )
 
 
+def with_next(
+    events: DataFrame, user: str, order: Sequence[str], name: str = "next", slice_ms: int = SUCCESSOR_SLICE_MS
+) -> DataFrame:
+    """`events` with the user's next event as a struct of the `order` columns,
+    the first of which is a time in ms; null after the last event.
+
+    As in `followed_by`, a task orders one user's events of one time slice,
+    and the first event of the next slice with events is handed back to it.
+    """
+    key = F.struct(*order)
+    sliced = events.withColumn("_slice", time_bucket(order[0], slice_ms))
+    ahead = F.lead(key).over(Window.partitionBy(user, "_slice").orderBy(*order))
+    firsts = sliced.groupBy(user, "_slice").agg(F.min(key).alias("_first"))
+    across = firsts.select(user, "_slice", F.lead("_first").over(Window.partitionBy(user).orderBy("_slice")).alias("_across"))
+    return (
+        sliced.withColumn("_ahead", ahead)
+        .join(across, [user, "_slice"])
+        .select(*events.columns, F.coalesce("_ahead", "_across").alias(name))
+    )
+
+
+def latest_before(
+    events: DataFrame, earlier: DataFrame, keys: Sequence[str], ts: str, name: str, slice_ms: int = MS_PER_DAY
+) -> DataFrame:
+    """Every row of `events` that has a time, with the latest time in `earlier`
+    that has equal `keys` and isn't later; null if there is none. Repeated
+    events stay, and null keys match nothing.
+
+    Times are compared within time slices. What lies before a slice reaches it
+    as one row per slice with events, so no task orders all of a key's times.
+    Repeated events are counted per partition before and told apart after.
+    """
+    part = F.spark_partition_id().alias("_part")
+    asked = events.where(F.col(ts).isNotNull()).select(*keys, ts, part).groupBy(*keys, ts, "_part")
+    asked = asked.agg(F.count(F.lit(1)).alias("_n")).withColumn("_seen", F.lit(None).cast("bigint"))
+    known = earlier.dropna(subset=[*keys, ts]).select(*keys, ts).distinct()
+    known = known.select(*keys, ts, F.lit(0).alias("_part"), F.lit(0).cast("bigint").alias("_n"), F.col(ts).alias("_seen"))
+    both = asked.union(known).withColumn("_slice", time_bucket(ts, slice_ms))
+    inside = Window.partitionBy(*keys, "_slice").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = both.groupBy(*keys, "_slice").agg(F.max("_seen").alias("_last"))
+    carried = slices.select(*keys, "_slice", F.max("_last").over(before).alias("_carried")).where("_carried is not null")
+    return (
+        both.withColumn("_inside", F.max("_seen").over(inside))
+        .where("_n > 0")
+        .join(carried, [*keys, "_slice"], "left")
+        .select(*keys, ts, F.coalesce("_inside", "_carried").alias(name), F.explode(F.sequence(F.lit(1), F.col("_n"))))
+        .drop("col")
+    )
+
+
+def peak_per_day(intervals: DataFrame, start: str = "start", end: str = "end", slice_ms: int = SUCCESSOR_SLICE_MS) -> DataFrame:
+    """Per UTC day (`day`, from 0 for 1970-01-01) the most `intervals` that
+    hold the same millisecond (`peak`) and the first such one (`peak_at`).
+    Both ends of an interval belong to it, and it counts on every day it
+    touches.
+
+    Intervals are cut at midnight, and become a step up at their start and one
+    down after their end. Steps are summed up within time slices; each slice
+    starts from the sum of the day's slices before it.
+    """
+    days = F.sequence(time_bucket(start, MS_PER_DAY), time_bucket(end, MS_PER_DAY))
+    pieces = intervals.select(start, end, F.explode(days).alias("day"))
+    midnight = F.col("day") * MS_PER_DAY
+    up = F.struct(F.greatest(F.col(start), midnight).alias("at"), F.lit(1).alias("step"))
+    down = F.struct((F.col(end) + 1).alias("at"), F.lit(-1).alias("step"))
+    steps = (
+        pieces.select("day", F.explode(F.array(up, down)).alias("s"))
+        .where(F.col("s.at") < midnight + MS_PER_DAY)
+        .groupBy("day", F.col("s.at").alias("at"))
+        .agg(F.sum("s.step").alias("step"))
+        .withColumn("_slice", time_bucket("at", slice_ms))
+    )
+    earlier = Window.partitionBy("day").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sums = steps.groupBy("day", "_slice").agg(F.sum("step").alias("_sum"))
+    opening = sums.select("day", "_slice", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_open"))
+    inside = F.sum("step").over(Window.partitionBy("day", "_slice").orderBy("at"))
+    held = steps.withColumn("_inside", inside).join(opening, ["day", "_slice"])
+    highest = F.max(F.struct((F.col("_open") + F.col("_inside")).alias("n"), (-F.col("at")).alias("at"))).alias("top")
+    return held.groupBy("day").agg(highest).select("day", F.col("top.n").alias("peak"), (-F.col("top.at")).alias("peak_at"))
+
+
 def conversion_per_item(
     first: DataFrame,
     matches: DataFrame,

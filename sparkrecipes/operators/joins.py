@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrecipes.session import checkpoint_root
@@ -101,8 +101,9 @@ def lookup_mean(
     return looked.groupBy(group).agg((F.sum(F.col("_c") * v) / F.sum("_c")).alias(name))
 
 
-# Keys with more left rows than this are split over several join tasks.
-MAX_KEY_ROWS_PER_TASK = 100_000
+# Rows that one join task takes of either side of a key, so a task makes at
+# most the square of it in pairs.
+MAX_KEY_ROWS_PER_TASK = 10_000
 
 
 def spread_join(
@@ -111,35 +112,46 @@ def spread_join(
     key: str,
     max_key_rows: int = MAX_KEY_ROWS_PER_TASK,
 ) -> DataFrame:
-    """Inner equi-join on `key` that splits a key holding many left rows
-    over several tasks, for joins whose output grows with the product of
-    the two sides of a key.
-
-    Left rows are counted per key (a partial aggregate, one row per key per
-    partition). A key with `n > max_key_rows` left rows is cut into
-    `ceil(n / max_key_rows)` parts: each left row goes to the part given by
-    a hash of the whole row -- deterministic, so a retried task rebuilds the
-    same split -- and the key's right rows are copied to every part. Other
-    keys keep a single part. The result is the plain join's, row for row.
-    The table of split keys has at most `rows / max_key_rows` rows, is
-    stored under `spark.checkpoint.dir` and is broadcast only within the
-    broadcast bound.
+    """Inner equi-join on `key` for joins whose output grows with the product
+    of the two sides of a key; splits large keys over several tasks.
+
+    Where a side of a key has more than `max_key_rows` rows, the pairs of the
+    key form a grid: its left rows are cut into parts, its right rows too, and
+    every left part meets every right part in a task of its own. A hash of the
+    whole row picks the part, so a retried task rebuilds the same split. The
+    result is the plain join's, row for row. Only keys with such a side are
+    listed, at most one per `max_key_rows` rows, and that list is broadcast
+    only within the broadcast bound.
     """
+
+    def sizes(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+    def parts(n: str) -> Column:
+        return F.ceil(F.col(n) / F.lit(max_key_rows)).cast("int")
+
     # Stored once in the checkpoint folder: the size check and both sides
-    # then read the few split keys instead of recounting the left side.
-    parts = (
-        left.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > max_key_rows)
-        .select(key, F.ceil(F.col("_n") / F.lit(max_key_rows)).cast("int").alias("_parts"))
+    # then read the few split keys instead of recounting.
+    large = (
+        sizes(left, "_l")
+        .join(sizes(right, "_r"), key)
+        .where((F.col("_l") > max_key_rows) | (F.col("_r") > max_key_rows))
+        .select(key, parts("_l").alias("_rows"), parts("_r").alias("_columns"))
     )
     checkpoint_root(left.sparkSession)
-    parts = broadcast_if_bounded(parts.checkpoint())
-    n_parts = F.coalesce(F.col("_parts"), F.lit(1))
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    l = left.join(parts, key, "left").withColumn("_part", F.pmod(row_hash, n_parts.cast("long")).cast("int"))
-    r = right.join(parts, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    return l.drop("_parts").join(r.drop("_parts"), [key, "_part"], "inner").drop("_part")
+    large = broadcast_if_bounded(large.checkpoint())
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        count = lambda c: F.coalesce(F.col(c), F.lit(1))
+        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        return df.join(large, key, "left").select(
+            *df.columns,
+            F.pmod(row_hash, count(own).cast("long")).cast("int").alias(f"{own}_part"),
+            F.explode(F.sequence(F.lit(0), count(other) - 1)).alias(f"{other}_part"),
+        )
+
+    places = ["_rows_part", "_columns_part"]
+    return dealt(left, "_rows", "_columns").join(dealt(right, "_columns", "_rows"), [key, *places]).drop(*places)
 
 
 def pairs_per_key(
@@ -148,8 +160,8 @@ def pairs_per_key(
 ) -> DataFrame:
     """Every (left, right) pair with equal `key`: a many-to-many equi-join.
 
-    The output is the product of the group sizes by definition; a key with
-    many left rows is split over several tasks by `spread_join`.
+    The output is the product of the group sizes by definition; a large key
+    is split over several tasks by `spread_join`.
     """
     return spread_join(left.select(key, left_value), right.select(key, right_value), key, max_key_rows)
 
