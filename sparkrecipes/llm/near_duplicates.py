@@ -32,6 +32,8 @@ from sparkrecipes.session import work_folder
 SHINGLE = 5
 HASHES = 20
 TUPLE = 4
+# Slots that count how common shingles are; 8 MB of counts go to every task.
+SLOTS = 1 << 20
 # A text is sent once for so many others that it is compared with.
 TOGETHER = 256
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -114,28 +116,31 @@ def _slots(shingles: np.ndarray, n: int) -> np.ndarray:
     return (shingles & np.uint64(n - 1)).astype(np.int64)
 
 
-def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
-    """How many shingles of all `texts` fall into each of `n` slots."""
-    width = min(n, 1 << 16)
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all `texts` fall into each of `SLOTS` slots."""
+    width = 1 << 13
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(n, np.int64)
+        total = np.zeros(SLOTS, np.uint32)
         for batch in batches:
             for shingles in _shingles(batch.column("text")):
-                np.add.at(total, _slots(shingles, n), 1)
-        for k, part in enumerate(total.reshape(-1, width)):
-            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([part.tobytes()])], names=["part", "counts"])
+                np.add.at(total, _slots(shingles, SLOTS), 1)
+        # Counts are low: apart from the others, their high bytes take no room.
+        planes = [part.view(np.uint8).reshape(-1, 4).T.tobytes() for part in total.reshape(-1, width)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(planes))), pa.array(planes)], names=["part", "counts"])
 
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(width, np.int64)
-        for counts in table.column("counts"):
-            total += np.frombuffer(counts.as_py(), np.int64)
-        return pa.table({"part": table.column("part")[:1], "counts": [total.tobytes()]})
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, planes in zip(batch.column("part").to_pylist(), batch.column("counts")):
+                counts = np.frombuffer(planes.as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
+                total[part] = total.get(part, 0) + counts.astype(np.int64)
+        sums = pa.array([t.tobytes() for t in total.values()], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), sums], names=["part", "counts"])
 
     schema = "part bigint, counts binary"
-    found = texts.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
-    out = np.zeros((n // width, width), np.int64)
-    for part, counts in found:
+    out = np.zeros((SLOTS // width, width), np.int64)
+    for part, counts in texts.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
         out[part] = np.frombuffer(counts, np.int64)
     return out.ravel()
 
@@ -151,18 +156,17 @@ def _rarest(shingles: np.ndarray, frequencies: np.ndarray, least: float) -> np.n
     return shingles[np.lexsort((shingles, frequencies[_slots(shingles, len(frequencies))]))[:size]]
 
 
-def _by_rarest(texts: DataFrame, distinct: DataFrame, least: float) -> DataFrame:
-    """`tuple, row, length, place` for the rarest shingles of the `distinct`
-    texts, as far as several texts have them among theirs."""
-    total = distinct.agg(F.sum("length")).first()[0] or 0
-    frequencies = _frequencies(texts, 1 << min(22, max(12, (total // 16).bit_length())))
+def _by_rarest(texts: DataFrame, least: float) -> DataFrame:
+    """`tuple, row, length, place` for the rarest shingles of the distinct
+    `texts`, as far as several of them have them among theirs."""
+    frequencies = _frequencies(texts)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rarest = [_rarest(s, frequencies, least).view(np.int64) for s in _shingles(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(rarest, pa.list_(pa.int64()))], names=["row", "rarest"]
-            )
+            found = [(len(s), _rarest(s, frequencies, least).view(np.int64)) for s in _shingles(batch.column("text"))]
+            lengths = pa.array([n for n, _ in found], pa.int64())
+            rarest = pa.array([r for _, r in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), lengths, rarest], names=["row", "length", "rarest"])
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A batch's last row waits for the next batch, which tells if it is alone.
@@ -180,8 +184,7 @@ def _by_rarest(texts: DataFrame, distinct: DataFrame, least: float) -> DataFrame
 
     return (
         texts.select("row", "text")
-        .mapInArrow(pick, "row bigint, rarest array<bigint>")
-        .join(distinct.select("row", "length"), "row")
+        .mapInArrow(pick, "row bigint, length bigint, rarest array<bigint>")
         .select("row", "length", F.posexplode("rarest").alias("place", "tuple"))
         .select("tuple", "row", "length", "place")
         .repartition("tuple")
@@ -345,14 +348,13 @@ def near_duplicate_classes(
         .agg(F.count(F.lit(1)).alias("agreed")),
         "near-duplicates",
     )
-    rarest = stored(_by_rarest(rows.select("row", F.coalesce(F.col("record")[text], F.lit("")).alias("text")), distinct, least), "near-duplicates")
-    candidates = weight.select("row").union(rarest.select("row")).distinct()
     table = f"near_duplicate_texts_{uuid.uuid4().hex}"
     texts = _bucketed(
-        # Candidates grow with the corpus: a merge join at any size.
-        rows.join(candidates.hint("merge"), "row").select("row", F.coalesce(F.col("record")[text], F.lit("")).alias("text")),
+        # Distinct texts grow with the corpus: a merge join at any size.
+        rows.join(distinct.select("row").hint("merge"), "row").select("row", F.coalesce(F.col("record")[text], F.lit("")).alias("text")),
         table,
     )
+    rarest = stored(_by_rarest(texts, least), "near-duplicates")
     first = stored(originals.groupBy("a").agg(F.max(F.struct("agreed", "b"))["b"].alias("b")), "near-duplicates")
     links = stored(_compared(first, texts, least), "near-duplicates")
     done = originals.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
