@@ -64,8 +64,10 @@ def _parsers(samples: tuple[tuple[str, bytes], ...]) -> list[_Parser]:
 
 
 def letters(text: Column) -> Column:
-    """The text's letters in lower case, with one blank for all between."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    """The text's letters in lower case, with one blank for all between. Marks
+    count with the letters they belong to; without a letter, nothing is left."""
+    kept = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    return F.when(text.rlike(r"\p{L}"), kept).otherwise("")
 
 
 def language_samples(
@@ -73,18 +75,23 @@ def language_samples(
 ) -> tuple[tuple[str, bytes], ...]:
     """Sample text per language: from `texts` texts picked by a hash, one
     piece of `chars` letters each, at a place picked by the same hash. Equal
-    texts count once, so copies take no other text's place."""
-    pick = F.xxhash64(text)
-    place = F.pmod(pick, F.greatest(F.length("_letters") - chars, F.lit(0)) + 1) + 1
-    by_hash = Window.partitionBy(lang).orderBy("_pick", "_key")
+    texts count once, so copies take no other text's place. The texts are
+    picked by hash and length alone; only those picked are then read."""
+    by_hash = Window.partitionBy("_lang").orderBy("_pick", "_length")
+    usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    hashed = usable.select(
+        F.col(lang).alias("_lang"), F.xxhash64(text).alias("_pick"), F.length(text).alias("_length"), F.col(text).alias("_whole")
+    )
+    names = ["_lang", "_pick", "_length"]
+    picked = hashed.select(*names).distinct().withColumn("_n", F.row_number().over(by_hash))
+    # No more than `texts` rows a language.
+    picked = F.broadcast(picked.where(F.col("_n") <= texts).select(*names))
+    place = F.pmod(F.col("_pick"), F.greatest(F.length("_letters") - chars, F.lit(0)) + 1) + 1
     rows = (
-        labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-        .groupBy(lang, pick.alias("_pick"), F.length(text).alias("_key"))
-        .agg(F.min(text).alias(text))
-        .withColumn("_n", F.row_number().over(by_hash))
-        .where(F.col("_n") <= texts)
-        .withColumn("_letters", letters(F.col(text)))
-        .select(lang, F.substring("_letters", place.cast("int"), F.lit(chars)).alias("piece"))
+        hashed.join(picked, names)
+        .withColumn("_letters", letters(F.col("_whole")))
+        .select("_lang", F.substring("_letters", place.cast("int"), F.lit(chars)).alias("piece"))
+        .distinct()
         .collect()
     )
     found: dict[str, set[str]] = {}
@@ -105,10 +112,12 @@ def identify_language(
     A text's cost in a language is its number of phrases times the bits of a
     pointer into the sample; the probability follows from the costs, as for
     codes of that length. A null text or one without a letter is `und` with
-    probability 0; languages with equal costs go by name.
+    probability 0; languages with equal costs go by name. Columns of `docs`
+    that have the names of the new ones give way to them.
     """
     names = [name for name, _ in samples]
-    work = "_letters"
+    others = docs.select([docs[c] for c in docs.columns if c not in (predicted, score)])
+    work = "_letters" + "_" * max(map(len, docs.columns))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parsers = _parsers(samples)
@@ -128,5 +137,5 @@ def identify_language(
                 [*rest.columns, guess, pa.array(sure)], names=[*rest.schema.names, predicted, score]
             )
 
-    schema = StructType([*docs.schema, StructField(predicted, StringType()), StructField(score, DoubleType())])
-    return docs.withColumn(work, letters(F.coalesce(docs[text], F.lit("")))).mapInArrow(identify, schema)
+    schema = StructType([*others.schema, StructField(predicted, StringType()), StructField(score, DoubleType())])
+    return others.withColumn(work, letters(F.coalesce(others[text], F.lit("")))).mapInArrow(identify, schema)
