@@ -4,6 +4,8 @@ Every three consecutive lines of a text are hashed. A window that occurred
 before, in any text, marks its three lines; the marked lines of overlapping
 windows merge, and the text keeps the others. The first occurrence of a
 passage stays: the one in the text with the lowest key, at the first line.
+Where a text repeats itself, later windows don't mark lines that belong to a
+first one, so `a a a a` keeps three of its lines.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Lines are separated by line feeds; blank lines belong to no window and
     stay. Lines compare exactly, apart from white space at their ends. Texts
     of fewer than `width` lines with a word have no window and stay whole,
-    as do null texts. Rows equal in key and text are one text.
+    as do null texts. Rows equal in key and text are one text. Columns of
+    `docs` that have the names of the new ones give way to them.
     """
     numbered = F.transform(F.split(text, "\n"), lambda x, i: F.struct(F.trim(x).alias("x"), i.alias("i")))
 
@@ -42,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.xxhash64(text).alias("_text"),
         F.explode(let(F.filter(numbered, lambda s: s["x"].rlike(r"\S")), all_windows)).alias("w"),
     ).select("_key", "_text", F.col("w.h").alias("h"), F.col("w.at").alias("at"))
-    place = F.struct("_key", "_text", F.col("at")[0].alias("line"))
+    place = F.struct("_key", "_text", "at")
     first = (
         found.groupBy("h")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -50,19 +53,32 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
         .select("h", "first")
     )
     later = found.join(first, "h").where(place != F.col("first"))
+    within = F.col("first._key").eqNullSafe(F.col("_key")) & (F.col("first._text") == F.col("_text"))
+    lines_of = lambda at: F.flatten(F.collect_set(at))
     marked = later.groupBy("_key", "_text").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("at")))).alias("removed_lines")
+        F.array_sort(
+            F.array_union(
+                lines_of(F.when(~within, F.col("at"))),
+                F.array_except(lines_of(F.when(within, F.col("at"))), lines_of(F.when(within, F.col("first.at")))),
+            )
+        ).alias("removed")
     )
 
     def keep_others(lines):
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
         return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
-    cleaned = let(F.split(text, "\n"), keep_others)
-    return (
-        docs.join(marked, docs[key].eqNullSafe(marked["_key"]) & (F.xxhash64(docs[text]) == marked["_text"]), "left")
-        .drop("_key", "_text")
-        .withColumn("n_lines", F.coalesce(F.size(F.split(text, "\n")), F.lit(0)))
-        .withColumn(text, F.when(F.col("removed_lines").isNull(), F.col(text)).otherwise(cleaned))
-        .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
+    whole = F.col("record")[text]
+    cleaned = F.when(F.size("removed") > 0, let(F.split(whole, "\n"), keep_others)).otherwise(whole)
+    record = F.struct(*[docs[c] for c in docs.columns]).alias("record")
+    rows = docs.select(record, docs[key].alias("_row_key"), F.xxhash64(docs[text]).alias("_row_text"))
+    same = F.col("_row_key").eqNullSafe(F.col("_key")) & (F.col("_row_text") == F.col("_text"))
+    return rows.join(marked, same, "left").select(
+        *[
+            (cleaned if c == text else F.col("record")[c]).alias(c)
+            for c in docs.columns
+            if c not in ("removed_lines", "n_lines")
+        ],
+        F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"),
+        F.coalesce(F.size(F.split(whole, "\n")), F.lit(0)).alias("n_lines"),
     )

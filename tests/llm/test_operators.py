@@ -99,6 +99,38 @@ def test_later_repeats_of_three_lines_go(spark):
     assert [r["text"] for r in got.orderBy("doc_id").collect()] == ["top\n" + passage, "end", "one one\ntwo two", None]
 
 
+def test_removed_lines_match_a_plain_search(spark):
+    """Few different lines, so that texts repeat each other and themselves."""
+    r = random.Random(8)
+    texts = ["\n".join(r.choices(["a", "b", " a ", "", "c"], [3, 2, 1, 1, 1], k=r.randrange(12))) for _ in range(60)]
+    texts[:3] = ["a\na\na\na", "q\nw\nq\nw\nq\nw", "a\na\na"]
+    seen, want = {}, []
+    for n, text in enumerate(texts):
+        some = [(i, x.strip(" ")) for i, x in enumerate(text.split("\n")) if x.strip()]
+        across, within, firsts = set(), set(), set()
+        for k in range(len(some) - 2):
+            at = [i for i, _ in some[k : k + 3]]
+            owner, first = seen.setdefault(tuple(x for _, x in some[k : k + 3]), (n, at))
+            if owner != n:
+                across |= set(at)
+            elif first != at:
+                within |= set(at)
+                firsts |= set(first)
+        want.append(sorted(across | (within - firsts)))
+    got = lines.remove_repeated_lines(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [x["removed_lines"] for x in got] == want
+    assert [x["text"] for x in got[:3]] == ["a\na\na", "q\nw\nq\nw", ""]
+    for x, text, gone in zip(got, texts, want):
+        assert x["text"] == "\n".join(y for i, y in enumerate(text.split("\n")) if i not in gone)
+
+
+def test_columns_named_like_results_give_way(spark):
+    table = docs(spark, ["a\nb\nc"]).withColumns({c: F.lit("old") for c in ("removed_lines", "_key", "score", "_letters", "shard", "slot")})
+    cleaned = lines.remove_repeated_lines(table)
+    assert cleaned.first().asDict() | {"removed_lines": []} == cleaned.first().asDict() and cleaned.first()["_key"] == "old"
+    assert language.identify_language(table, ()).select("score", "_letters").first() == (0.0, "old")
+
+
 def test_rules_find_what_labels_call_bad(spark):
     texts = [prose(50, i) if i % 3 else " ### ".join(prose(50, i).split()) for i in range(300)]
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(200)], "doc_id bigint, quality int")
@@ -145,6 +177,12 @@ def test_languages_of_texts_not_learned_from(spark):
     assert all(r["lang_pred"] == r["lang"] and 0 < r["score"] <= 1 for r in got)
 
 
+def test_texts_without_a_letter_have_no_language(spark):
+    samples = (("aa", b"abc abd"), ("bb", b"xyz"))
+    got = language.identify_language(docs(spark, ["\u2764\ufe0f 123", "\u0301", "e\u0301", "abc"]), samples).orderBy("doc_id")
+    assert [r["lang_pred"] == "und" for r in got.collect()] == [True, True, False, False]
+
+
 def test_near_copies_share_a_class(spark):
     base = prose(300, 9).split()
     near = [" ".join(base[:k] + ["changed"] + base[k + 1 :]) for k in (10, 100, 200)]
