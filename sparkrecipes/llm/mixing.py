@@ -5,8 +5,8 @@ with share `w` of the turns is released at turn `floor(j / w)` and due by
 turn `ceil((j + 1) / w)`; at each turn the released block that is due first
 goes next. No source is then ever a whole block ahead of or behind its share.
 
-Shares are whole parts of a cycle, and the schedule repeats every cycle, so
-only one cycle per set of still unfinished sources is computed. Where a
+Shares are rounded to whole parts of a cycle, at least one, and the schedule
+repeats every cycle, so only one cycle per set of still unfinished sources is computed. Where a
 row's block goes follows from arithmetic on that table; when a source runs
 out, the others keep their proportions in a new cycle. All rows are kept.
 """
@@ -54,7 +54,7 @@ def _cycle(active: Column) -> Column:
     return let(length, turn)
 
 
-def schedule(sources: DataFrame, cycle_parts: int = 200) -> DataFrame:
+def schedule(sources: DataFrame, cycle_parts: int = 2000) -> DataFrame:
     """The timetable of `sources (source, weight, blocks)`.
 
     Returns `source, parts, phases`: phases lists the runs of cycles with the
@@ -101,7 +101,7 @@ def mix(
     key: str = "doc_id",
     text: str = "text",
     block_rows: int = 100,
-    cycle_parts: int = 200,
+    cycle_parts: int = 2000,
     seed: int = 23,
 ) -> DataFrame:
     """Give every row of `docs` its place in the mix.

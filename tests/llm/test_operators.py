@@ -93,6 +93,16 @@ def test_no_source_strays_a_block_from_its_weight(spark):
             assert abs(turns[:n].count(name) - share * n) < 1
 
 
+def test_small_weights_take_no_more_than_their_share(spark):
+    many = [(f"s{i}", 1.0, 100) for i in range(150)]
+    plan = mixing.schedule(spark.createDataFrame([("half", 150.0, 9000), *many], "source string, weight double, blocks bigint"))
+    parts = {r["source"]: r["parts"] for r in plan.select("source", "parts").collect()}
+    assert abs(parts["half"] / sum(parts.values()) - 0.5) < 0.03
+    plan = mixing.schedule(spark.createDataFrame([("a", 1000.0, 9), ("b", 1.0, 9)], "source string, weight double, blocks bigint"))
+    parts = {r["source"]: r["parts"] for r in plan.select("source", "parts").collect()}
+    assert abs(parts["a"] / parts["b"] - 1000) < 10
+
+
 def test_later_repeats_of_three_lines_go(spark):
     passage = "one one\ntwo two\nthree three\nfour four"
     got = lines.remove_repeated_lines(docs(spark, ["top\n" + passage, passage + "\nend", "one one\ntwo two", None]))
