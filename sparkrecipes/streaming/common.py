@@ -52,15 +52,24 @@ def write_delta(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     )
 
 
+def stored_deltas(spark: SparkSession, path: str) -> DataFrame | None:
+    """All deltas under `path`, or None before the first one with rows. A table
+    that is there but can't be read is an error, not an empty one."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def read_deltas(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All deltas written so far under `path` (empty before the first batch).
 
     `schema` lists the data columns; the partition columns are discovered.
     """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
+    found = stored_deltas(spark, path)
+    return spark.createDataFrame([], f"{schema}, {BATCH} bigint") if found is None else found
 
 
 def run_until_caught_up(

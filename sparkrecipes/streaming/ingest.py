@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrecipes.functions.time import utc_day
+from sparkrecipes.operators.joins import broadcast_if_bounded
 from sparkrecipes.session import work_folder
 from sparkrecipes.sources.ingest import complete_rows
 from sparkrecipes.sources.tables import SCHEMAS, table_path
-from sparkrecipes.streaming.common import BATCH, file_stream, read_deltas, run_until_caught_up, write_delta
+from sparkrecipes.streaming.common import BATCH, file_stream, read_deltas, run_until_caught_up, stored_deltas, write_delta
 
 COLUMNS = ["user", "track", "timestamp"]
 
@@ -39,13 +39,11 @@ def stream_ingest_plays(
         ok = complete_rows(batch, COLUMNS)
         write_delta(batch.where(~ok), quarantine, batch_id)
         fresh = batch.where(ok).dropDuplicates(COLUMNS).withColumn("day", utc_day("timestamp"))
-        days = fresh.select("day").distinct()
-        try:
-            stored = spark.read.parquet(clean).where(F.col(BATCH) < batch_id)
-            stored = stored.join(F.broadcast(days), "day", "left_semi")
+        stored = stored_deltas(spark, clean)
+        if stored is not None:
+            days = broadcast_if_bounded(fresh.select("day").distinct())
+            stored = stored.where(F.col(BATCH) < batch_id).join(days, "day", "left_semi")
             fresh = fresh.join(stored.select(*COLUMNS, "day"), [*COLUMNS, "day"], "left_anti")
-        except AnalysisException:
-            pass  # first batch: the clean table does not exist yet
         write_delta(fresh, clean, batch_id, partition_by=["day"])
 
     run_until_caught_up(src, handle, f"{work}/checkpoint")

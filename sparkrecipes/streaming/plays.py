@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkrecipes.functions.time import MS_PER_DAY, time_bucket, utc_day
 from sparkrecipes.operators import events, ranking
+from sparkrecipes.operators.aggregates import estimate_distinct
 from sparkrecipes.session import work_folder
 from sparkrecipes.sources.tables import SCHEMAS, table_path
 from sparkrecipes.streaming.common import BATCH, file_stream, read_deltas, run_until_caught_up, write_delta
@@ -58,7 +59,7 @@ def stream_top_tracks(
 def read_daily_users(spark: SparkSession, table: str) -> DataFrame:
     """Estimated distinct users per day: the per-batch HLL sketches unioned."""
     d = read_deltas(spark, table, "day date, sketch binary")
-    return d.groupBy("day").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("users"))
+    return d.groupBy("day").agg(estimate_distinct(F.hll_union_agg("sketch", True)).alias("users"))
 
 
 def stream_daily_active_users_approx(

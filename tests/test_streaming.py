@@ -13,6 +13,7 @@ from sparkrecipes.sources.tables import read_table, table_path
 from sparkrecipes.streaming import ingest as stream_ingest
 from sparkrecipes.streaming import plays as stream_plays
 from sparkrecipes.streaming import text as stream_text
+from sparkrecipes.streaming.common import read_deltas, write_delta
 from tests.helpers import rows
 
 
@@ -68,3 +69,12 @@ def test_stream_daily_users_estimate(spark, work, source):
     est = dict(stream_plays.stream_daily_active_users_approx(spark, folder, state, 1).collect())
     assert exact.keys() == est.keys()
     assert all(abs(est[d] - n) <= 0.05 * n for d, n in exact.items())
+
+
+def test_missing_tables_are_empty_and_unreadable_ones_an_error(spark, work):
+    assert read_deltas(spark, f"{work}/none", "user string").isEmpty()
+    write_delta(spark.createDataFrame([], "user string"), f"{work}/empty", 0)
+    assert read_deltas(spark, f"{work}/empty", "user string").isEmpty()
+    spark.createDataFrame([("not a table",)], "value string").write.text(f"{work}/text")
+    with pytest.raises(Exception):
+        read_deltas(spark, f"{work}/text", "user string").collect()
