@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sparkrecipes.functions.vectors import cosine_from_parts, dot, squared_norm, usable_vector
-from sparkrecipes.operators.joins import MAX_KEY_ROWS_PER_TASK, broadcast_if_bounded, spread_join
+from sparkrecipes.operators.joins import MAX_KEY_ROWS_PER_TASK, spread_join
 
 
 def usable_vectors(df: DataFrame, key: str, vec: str, length: int) -> DataFrame:
@@ -65,124 +72,92 @@ def score_pairs(
     )
 
 
-def _unit(vec: str, norm2: str):
-    return F.transform(F.col(vec), lambda x: x / F.sqrt(F.col(norm2)))
-
-
-def _clamped_acos(c):
-    return F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), c)))
+def _best_of_block(key: str, vec: str, neighbour: str, name: str, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Scores a block of rows against a block of others; keeps each row's k
+    highest cosines, equal ones by lowest key."""
+
+    def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        flat = table.column(vec).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        rows = flat.reshape(len(table), -1)
+        # Scaling by a power of two is exact and keeps squares within range.
+        _, exponent = np.frexp(np.abs(rows).max(axis=1))
+        columns = np.ascontiguousarray(np.ldexp(rows, -exponent[:, None]).T)
+        return columns, sum(c * c for c in columns)
+
+    def best(rows: pa.Table, others: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(rows) and len(others):
+            others = others.sort_by(neighbour)
+            (a, a2), (b, b2) = matrix(rows), matrix(others)
+            itself = pc.fill_null(pc.index_in(rows.column(key), others.column(neighbour).combine_chunks()), -1).to_numpy()
+            for at in range(0, len(rows), 64):  # what is scored at once fits the processor's cache
+                part = slice(at, at + 64)
+                # Summed in the order of the elements, so that equal vectors
+                # score exactly alike wherever they stand.
+                score = a[0, part, None] * b[0]
+                for x, y in zip(a[1:], b[1:]):
+                    score += x[part, None] * y
+                score /= np.sqrt(a2[part, None] * b2)
+                np.clip(score, -1, 1, out=score)
+                same = np.flatnonzero(itself[part] >= 0)
+                score[same, itself[part][same]] = -2
+                least = np.partition(score, -k)[:, -k] if k < len(others) else np.full(len(score), -1.0)
+                i, j = np.nonzero(score >= np.maximum(least, -1)[:, None])
+                value = score[i, j]
+                order = np.lexsort((j, -value, i))
+                i, j, value = i[order], j[order], value[order]
+                first = np.arange(len(i)) - np.searchsorted(i, i) < k
+                found.append((i[first] + at, j[first], value[first]))
+        i, j, value = (np.concatenate(x) for x in zip(*found))
+        return pa.table({key: rows.column(key).take(i), neighbour: others.column(neighbour).take(j), name: value})
+
+    return best
 
 
 def nearest_neighbours(
     vectors: DataFrame,
     key: str,
     vec: str,
-    length: int,
     k: int = 10,
-    pivots: int = 64,
     neighbour: str = "neighbour",
     name: str = "cosine",
-    max_cluster_rows: int = MAX_KEY_ROWS_PER_TASK,
+    others: DataFrame | None = None,
+    block_rows: int = 4096,
 ) -> DataFrame:
-    """Exact k most similar other keys of every key, by cosine, ranked 1..k
-    (ties by neighbour ascending). `vectors` is `usable_vectors` output,
-    all of `length` elements.
-
-    An exact pivot index prunes the comparisons instead of pairing every
-    vector with every other:
-
-    1. `pivots` vectors, chosen by hash order, form a bounded table. Each
-       vector is scored against every pivot and joins the cluster of its
-       closest one; a cluster's radius is the largest angle of a member to
-       its pivot.
-    2. The pivots are real vectors, so a vector's k-th best cosine among
-       them is a lower bound on its k-th best neighbour. By the triangle
-       inequality on angles, no member of a cluster can beat
-       cos(angle(q, pivot) - radius); clusters whose bound falls below the
-       lower bound are skipped.
-    3. Remaining (vector, cluster) pairs are joined to the cluster members
-       on the cluster id and scored exactly; a window keeps each vector's
-       top k, limited on both sides of the shuffle.
-
-    On clustered data most clusters are skipped; on uniformly spread
-    vectors the bound prunes little and the work approaches every pair,
-    which no exact method avoids. All scoring is compiled arithmetic.
+    """The k rows of `others` most similar to each row of `vectors`, by
+    cosine: `key, rank, neighbour, cosine`, equal cosines by lowest neighbour.
+
+    Both inputs hold one finite, non-zero vector a key, all equally long.
+    Without `others` the rows of `vectors` are compared with each other; a row
+    is never its own neighbour.
+
+    The result is exact, so every vector is scored against every other. Both
+    sides are cut into blocks of about `block_rows` rows, and each pair of
+    blocks is a group of its own: memory is bounded by the block, and a pair
+    passes on at most k rows for each of its rows.
     """
-    eps = 1e-9
-    unit = vectors.select(
-        F.col(key).alias("_q"), F.col(vec).alias("_v"), F.col("norm2").alias("_n2"), _unit(vec, "norm2").alias("_u")
-    )
-    # A bounded array of pivots enters every task as a scalar subquery and
-    # is exploded into (vector, pivot) rows.
-    piv = (
-        unit.select(F.xxhash64("_q").alias("_h"), "_q", "_u")
-        .orderBy("_h", "_q")
-        .limit(pivots)
-        .agg(F.collect_list(F.struct(F.col("_q").alias("pk"), F.col("_u").alias("pu"))).alias("p"))
-    )
-    sims = (
-        unit.select("_q", "_u", F.posexplode(F.lit(piv.scalar())).alias("_c", "_p"))
-        .select("_q", "_c", F.col("_p.pk").alias("_pk"), dot("_u", F.col("_p.pu"), length).alias("_s"))
-    )
-    per_vector = sims.groupBy("_q").agg(
-        F.max_by("_c", F.struct("_s", F.negative("_c"))).alias("_home"),
-        F.max("_s").alias("_best"),
-        F.sort_array(F.collect_list(F.when(F.col("_pk") != F.col("_q"), F.col("_s"))), asc=False).alias("_others"),
-    )
-    homes = per_vector.select(
-        "_q",
-        "_home",
-        _clamped_acos(F.col("_best")).alias("_a"),
-        F.when(F.size("_others") >= k, F.element_at("_others", k)).otherwise(F.lit(-2.0)).alias("_tau"),
-    )
-    radii = homes.groupBy(F.col("_home").alias("_c")).agg(F.max("_a").alias("_r"))
-    bounds = (
-        sims.join(radii, "_c")
-        .join(homes.select("_q", "_tau"), "_q")
-        .where(
-            F.cos(F.greatest(F.lit(0.0), _clamped_acos(F.col("_s")) - F.col("_r"))) >= F.col("_tau") - F.lit(eps)
-        )
-        .select("_q", "_c")
-    )
-    # The probe rows are few bytes but fan out into many comparisons, so
-    # adaptive execution would coalesce them into a handful of tasks. An
-    # explicit partition count is kept as is; partitioning by key also
-    # serves the final per-key window without another shuffle.
-    parallelism = max(vectors.sparkSession.sparkContext.defaultParallelism * 4, 8)
-    probes = (
-        bounds.join(unit.select("_q", "_v", "_n2"), "_q")
-        .select(F.col("_q").alias(key), F.col("_v").alias("_qv"), F.col("_n2").alias("_qn"), "_c")
-        .repartition(parallelism, key)
-    )
-    # A cluster with many members is cut into parts by a hash of the member,
-    # and each of its probes is copied to every part, so no task scores a
-    # whole large cluster. There is one cluster per pivot, so this table has
-    # at most `pivots` rows.
-    big = F.broadcast(
-        homes.groupBy(F.col("_home").alias("_c"))
-        .agg(F.count(F.lit(1)).alias("_m"))
-        .where(F.col("_m") > max_cluster_rows)
-        .select("_c", F.ceil(F.col("_m") / F.lit(max_cluster_rows)).cast("int").alias("_parts"))
-    )
-    n_parts = F.coalesce(F.col("_parts"), F.lit(1))
-    members = (
-        homes.join(unit.select("_q", "_v", "_n2"), "_q")
-        .select(
-            F.col("_q").alias(neighbour), F.col("_v").alias("_mv"), F.col("_n2").alias("_mn"), F.col("_home").alias("_c")
-        )
-        .join(big, "_c", "left")
-        .select("*", F.pmod(F.xxhash64(neighbour), n_parts.cast("long")).cast("int").alias("_part"))
-        .drop("_parts")
-    )
-    probes = (
-        probes.join(big, "_c", "left")
-        .select("*", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("_part"))
-        .drop("_parts")
-    )
+    others = vectors if others is None else others
+    n_rows, n_others = (max(1, math.ceil(df.count() / block_rows)) for df in (vectors, others))
+    # A pair of blocks is few bytes but much work; with an explicit count,
+    # adaptive execution doesn't join pairs into fewer tasks.
+    tasks = max(min(n_rows * n_others, 10_000), vectors.sparkSession.sparkContext.defaultParallelism)
+
+    def blocks(df: DataFrame, column: str, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        block = F.pmod(F.xxhash64(key), F.lit(n_own)).alias(own)
+        copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long"))).alias(other)
+        return df.select(F.col(key).alias(column), vec, block, copies).repartition(tasks, "_row", "_other")
+
+    schema = StructType([
+        StructField(key, vectors.schema[key].dataType),
+        StructField(neighbour, others.schema[key].dataType),
+        StructField(name, DoubleType()),
+    ])
+    left = blocks(vectors, key, "_row", n_rows, "_other", n_others)
+    right = blocks(others, neighbour, "_other", n_others, "_row", n_rows)
     scored = (
-        probes.join(members, ["_c", "_part"])
-        .where(F.col(key) != F.col(neighbour))
-        .select(key, neighbour, cosine_from_parts(dot("_qv", "_mv", length), F.col("_qn"), F.col("_mn")).alias(name))
+        left.groupBy("_row", "_other")
+        .cogroup(right.groupBy("_row", "_other"))
+        .applyInArrow(_best_of_block(key, vec, neighbour, name, k), schema)
     )
     w = Window.partitionBy(key).orderBy(F.col(name).desc(), F.col(neighbour).asc())
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
@@ -193,20 +168,10 @@ def nearest_neighbours(
 def closest_query(df: DataFrame, queries: DataFrame, key: str, vec: str, length: int, name: str) -> DataFrame:
     """`key, name, cosine`: for every row of `df` the key of the query vector
     with the highest cosine, equal ones by lowest key. Both inputs hold one
-    vector a key; one of another length than `length` stops the job.
-
-    A first pass keeps the highest cosine of a row, which needs no sort, and
-    a second one finds the queries that reach it.
-    """
+    vector a key; one of another length than `length` stops the job."""
 
     def checked(rows: DataFrame) -> DataFrame:
         wrong = F.raise_error(F.lit("vectors to be scored differ in length"))
         return rows.select(key, F.when(F.size(vec) == length, F.col(vec)).otherwise(wrong).alias(vec))
 
-    asked = broadcast_if_bounded(checked(queries).select(F.col(key).alias(name), F.col(vec).alias("_query")))
-    norms = squared_norm(vec, length), squared_norm("_query", length)
-    score = cosine_from_parts(dot(vec, "_query", length), *norms)
-    rows = checked(df)
-    best = rows.crossJoin(asked).groupBy(key).agg(F.max(score).alias("cosine"))
-    reached = rows.join(best, key).crossJoin(asked).where(score == F.col("cosine"))
-    return reached.groupBy(key, "cosine").agg(F.min(name).alias(name)).select(key, name, "cosine")
+    return nearest_neighbours(checked(df), key, vec, 1, name, "cosine", checked(queries)).select(key, name, "cosine")

@@ -15,6 +15,11 @@ def _vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.usable_vectors(read_table(spark, folder, "track_vectors"), "track", "vec", VECTOR_LENGTH)
 
 
+def _finite_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    finite = F.forall("vec", lambda x: F.abs(x) < float("inf"))
+    return _vectors(spark, folder).where(finite).select("track", "vec")
+
+
 def cosine_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Cosine similarity of every pair of tracks saved by a common user.
 
@@ -43,7 +48,7 @@ FROM p JOIN v va ON va.track = p.track_a JOIN v vb ON vb.track = p.track_b
 
 def nearest_tracks(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """For every track with a usable vector, its k most similar other tracks."""
-    return vectors.nearest_neighbours(_vectors(spark, folder), "track", "vec", VECTOR_LENGTH, k=k)
+    return vectors.nearest_neighbours(_finite_vectors(spark, folder), "track", "vec", k)
 
 
 NEAREST_TRACKS_SQL = """
@@ -63,8 +68,7 @@ SELECT track, rank, neighbour, cosine FROM (
 def score_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """For every track that isn't blocked, the blocked track that sounds most
     like it: finds blocked recordings uploaded again."""
-    finite = F.forall("vec", lambda x: F.abs(x) < float("inf"))
-    tracks = _vectors(spark, folder).where(finite).select("track", "vec")
+    tracks = _finite_vectors(spark, folder)
     blocked = read_table(spark, folder, "blocked_tracks").select("track").distinct()
     return vectors.closest_query(
         tracks.join(blocked, "track", "left_anti"),

@@ -1,5 +1,8 @@
 """Small hand-made inputs with results worked out by hand."""
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from sparkrecipes.functions.text import tokens
 from sparkrecipes.operators import aggregates, cleaning, events, features, graph, joins, ranking, sets, sketches
 from sparkrecipes.operators import text as T
 from sparkrecipes.sources.text import format_counts, read_lines, write_lines
-from tests.helpers import rows
+from tests.helpers import norm, rows
 
 RATINGS = [("u1", "a", 5.0), ("u1", "b", 3.0), ("u1", "c", 5.0), ("u2", "a", 1.0), ("u2", "b", 4.0), ("Smith", "a", 2.0)]
 
@@ -315,21 +318,32 @@ def test_spread_join_splits_hot_keys_without_changing_the_result(spark):
     assert rows(co_occurring_pairs(saves, "user", "track")) == want
 
 
-def test_nearest_neighbours_split_clusters_give_the_same_answer(spark):
+@pytest.mark.parametrize("block_rows", [3, 1000])
+def test_nearest_neighbours_match_a_plain_search(spark, block_rows):
     from sparkrecipes.operators import vectors
 
-    raw = spark.createDataFrame(
-        [
-            ("a", [1.0, 0.0, 0.0]), ("b", [0.9, 0.1, 0.0]), ("c", [0.0, 1.0, 0.0]), ("d", [0.0, 0.9, 0.2]),
-            ("e", [0.0, 0.0, 1.0]), ("f", [0.5, 0.5, 0.0]), ("f", [0.5, 0.5, 0.0]), ("g", [0.0, 0.0, 0.0]),
-            ("h", None), ("i", [1.0, float("nan"), 0.0]),
-        ],
-        "track string, vec array<double>",
-    )
-    v = vectors.usable_vectors(raw, "track", "vec", 3)
-    want = rows(vectors.nearest_neighbours(v, "track", "vec", 3, k=2, pivots=2))
-    assert rows(vectors.nearest_neighbours(v, "track", "vec", 3, k=2, pivots=2, max_cluster_rows=1)) == want
-    assert [r[0] for r in want].count("a") == 2 and {r[0] for r in want} == set("abcdef")
+    # Small whole numbers give many equal cosines; "t0" and "t1" are as good
+    # as the same vector, one too large and one too small to be squared.
+    random = np.random.default_rng(5)
+    found = {f"t{i}": [float(x) for x in random.integers(-1, 2, 3)] for i in range(2, 40)}
+    found |= {"t0": [2.0**600, 0.0, 0.0], "t1": [2.0**-600, 0.0, 0.0]}
+    raw = [*found.items(), *list(found.items())[:5], ("h", None), ("i", [1.0, float("nan"), 0.0])]
+    usable = {t: np.array(v) / max(map(abs, v)) for t, v in found.items() if any(v)}
+    df = spark.createDataFrame(raw, "track string, vec array<double>").where("vec IS NULL OR track NOT IN ('t0', 't1')")
+    df = vectors.usable_vectors(df, "track", "vec", 3).select("track", "vec")
+    df = df.union(spark.createDataFrame([(t, found[t]) for t in ("t0", "t1")], df.schema))
+
+    def cosine(a, b):
+        return max(-1.0, min(1.0, sum(a * b) / math.sqrt(sum(a * a) * sum(b * b))))
+
+    want = []
+    for t, v in usable.items():
+        ranked = sorted((-cosine(v, w), u) for u, w in usable.items() if u != t)[:4]
+        want += [(t, i + 1, u, -c) for i, (c, u) in enumerate(ranked)]
+    assert rows(vectors.nearest_neighbours(df, "track", "vec", 4, block_rows=block_rows)) == sorted(map(norm, want))
+    few = df.where("track IN ('t0', 't1')")
+    assert rows(vectors.nearest_neighbours(few, "track", "vec", 4)) == [("t0", 1, "t1", 1.0), ("t1", 1, "t0", 1.0)]
+    assert rows(vectors.nearest_neighbours(few.limit(0), "track", "vec", 4)) == []
 
 
 def test_row_function_sees_nulls_as_none_and_keeps_nan(spark):
