@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrecipes.operators.joins import MAX_KEY_ROWS_PER_TASK, broadcast_if_bounded
+from sparkrecipes.sources.interim import stored_by_key
 
 
 def link_degrees(edges: DataFrame, src: str = "src", dst: str = "dst", node: str = "node") -> DataFrame:
@@ -44,8 +45,8 @@ def pagerank(
     reported, unranked ones at `1 - damping`.
 
     Parallel edges are folded into a weight once, and the weighted edge list
-    is checkpointed, hash-partitioned by source, so each round shuffles only
-    the rank table to meet it. A source with more than `max_fan_out`
+    is stored in buckets by source, so that edges stay where they are and
+    each round shuffles only ranks and what they pass on. A source with more than `max_fan_out`
     distinct targets has its edges cut into parts by a hash of the target,
     and its rank is copied to each part, so no task holds a hub's whole
     edge list. Each round's ranks are checkpointed to the
@@ -73,7 +74,7 @@ def pagerank(
     if split.isEmpty():
         # No hub: one part per source and a join on the source alone.
         keys = ["_s"]
-        weighted = edge_w.repartition("_s").checkpoint()
+        weighted = edge_w
 
         def spread(r: DataFrame) -> DataFrame:
             return r
@@ -81,11 +82,8 @@ def pagerank(
         keys = ["_s", "_p"]
         parts = broadcast_if_bounded(split)
         n_parts = F.coalesce(F.col("_parts"), F.lit(1))
-        weighted = (
-            edge_w.join(parts, "_s", "left")
-            .select("_s", "_d", "_w", F.pmod(F.xxhash64("_d"), n_parts.cast("long")).cast("int").alias("_p"))
-            .repartition("_s", "_p")
-            .checkpoint()
+        weighted = edge_w.join(parts, "_s", "left").select(
+            "_s", "_d", "_w", F.pmod(F.xxhash64("_d"), n_parts.cast("long")).cast("int").alias("_p")
         )
 
         def spread(r: DataFrame) -> DataFrame:
@@ -94,13 +92,14 @@ def pagerank(
             )
 
     ranks = e.select(F.col("_s").alias("_n")).distinct().withColumn("_r", F.lit(1.0))
-    for _ in range(rounds):
-        ranks = (
-            weighted.join(spread(ranks.withColumnRenamed("_n", "_s")), keys)
-            .groupBy(F.col("_d").alias("_n"))
-            .agg(((1.0 - damping) + damping * F.sum(F.col("_r") * F.col("_w"))).alias("_r"))
-            .checkpoint()
-        )
+    with stored_by_key(weighted, "pagerank", *keys) as links:
+        for _ in range(rounds):
+            ranks = (
+                links.join(spread(ranks.withColumnRenamed("_n", "_s")), keys)
+                .groupBy(F.col("_d").alias("_n"))
+                .agg(((1.0 - damping) + damping * F.sum(F.col("_r") * F.col("_w"))).alias("_r"))
+                .checkpoint()
+            )
     out = ranks.select(F.col("_n").alias(node), F.col("_r").alias(rank))
     if keep_all_nodes:
         nodes = e.select(F.explode(F.array("_s", "_d")).alias(node)).distinct()

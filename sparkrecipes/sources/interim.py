@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from sparkrecipes.session import work_folder
@@ -16,3 +20,22 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = work_folder(df.sparkSession, job)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def stored_by_key(df: DataFrame, job: str, *keys: str) -> Iterator[DataFrame]:
+    """`df` stored in buckets by `keys`, for several joins on just these.
+
+    A join reads the buckets where they are and moves only its other side.
+    The table is known to the catalogue as long as the context lasts, so what
+    is made from it has to be stored within.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"interim_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    try:
+        writer.option("path", work_folder(spark, job)).option("compression", "zstd").saveAsTable(name)
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

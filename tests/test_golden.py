@@ -207,6 +207,18 @@ def test_pagerank_splits_sources_with_many_targets(spark):
     assert rows(graph.pagerank(edges, max_fan_out=1)) == rows(graph.pagerank(edges))
 
 
+def test_edges_stay_in_their_buckets_when_ranks_join_them(spark):
+    from sparkrecipes.sources.interim import stored_by_key
+
+    edges = spark.range(1000).select(F.col("id").alias("_s"), (F.col("id") % 7).alias("_d"))
+    ranks = spark.range(1000).select(F.col("id").alias("_s"), F.lit(1.0).alias("_r"))
+    with stored_by_key(edges, "tests", "_s") as links:
+        joined = links.join(ranks.hint("merge"), "_s")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 1000
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.index("FileScan")
+
+
 def test_bloom_filter(spark):
     right = spark.range(1000).select(F.col("id").cast("string").alias("k"))
     left = spark.range(101_000).select(F.col("id").cast("string").alias("k"))
