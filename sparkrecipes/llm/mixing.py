@@ -1,14 +1,15 @@
 """Mixing sources to target weights by Pfair scheduling.
 
 Every source is cut into blocks of equally many rows. Block `j` of a source
-with share `w` of the turns is released at turn `floor(j / w)` and due by
-turn `ceil((j + 1) / w)`; at each turn the released block that is due first
-goes next. No source is then ever a whole block ahead of or behind its share.
-
-Shares are rounded to whole parts of a cycle, at least one, and the schedule
-repeats every cycle, so only one cycle per set of still unfinished sources is computed. Where a
-row's block goes follows from arithmetic on that table; when a source runs
-out, the others keep their proportions in a new cycle. All rows are kept.
+with share `w` of the turns is released at `j / w` and due at `(j + 1) / w`;
+at each turn the released block that is due first goes next. A source so
+stays within about one block of its exact share, however long the mix is.
+When a source ends, the others keep their proportions.
+
+Time is cut into slices, which are scheduled side by side. How many blocks of
+each source come before a slice follows from the weights alone: running sums
+of what is due are rounded down, which keeps every source within one block and
+all of them together exact. All rows are kept.
 """
 
 from __future__ import annotations
@@ -19,79 +20,104 @@ from pyspark.sql import functions as F
 from sparkrecipes.llm.common import let, stored
 
 
-def _cycle(active: Column) -> Column:
-    """The turns of one cycle: for each turn the index in `active` (structs
-    with `parts`) of the source that goes, earliest deadline first."""
-    length = F.aggregate(active, F.lit(0), lambda n, s: n + s["parts"])
-
-    def turn(n):
-        def step(state, t):
-            due = F.transform(
-                active,
-                lambda s, k: F.when(
-                    (state["given"][k] < s["parts"]) & (F.floor(state["given"][k] * n / s["parts"]) <= t),
-                    F.struct(
-                        F.ceil((state["given"][k] + 1) * n / s["parts"]).alias("deadline"),
-                        (-s["parts"]).alias("lighter"),
-                        k.alias("k"),
-                    ),
-                ),
+def _turns(active: Column, start: Column) -> Column:
+    """The turns of a slice of time that begins at `start`: an array of
+    `source, block`, earliest deadline first.
+
+    `active` has for each source its first block in the slice, the number of
+    blocks, its share `w`, the time `ends` when its last block is due, and
+    `lead`, which places deadlines: block `j` is due at `(j + lead) / w`.
+    """
+    blocks = F.aggregate(active, F.lit(0).cast("bigint"), lambda n, s: n + s["blocks"])
+
+    def step(state, _):
+        # The others speed up when a source has ended.
+        shares = F.aggregate(
+            active, F.lit(0.0), lambda total, s: total + F.when(s["ends"] > state["now"], s["w"]).otherwise(F.lit(0.0))
+        )
+
+        def due(now):
+            def candidate(s, k):
+                at = s["first"] + F.get(state["given"], k) + s["lead"]
+                return F.when(
+                    F.get(state["given"], k) < s["blocks"],
+                    F.struct(((at - 1) / s["w"] >= now - 1e-6).alias("early"), (at / s["w"]).alias("due"), k.alias("k")),
+                )
+
+            return F.array_min(F.transform(active, candidate))["k"]
+
+        def go(now, k):
+            block = F.struct(
+                F.get(active, k)["source"].alias("source"),
+                (F.get(active, k)["first"] + F.get(state["given"], k)).alias("block"),
             )
-            return let(
-                F.array_min(due)["k"],
-                lambda k: F.struct(
-                    F.transform(state["given"], lambda g, i: g + (i == k).cast("int")).alias("given"),
-                    F.concat(state["turns"], F.array(k)).alias("turns"),
-                ),
+            return F.struct(
+                F.transform(state["given"], lambda g, i: g + (i == k).cast("bigint")).alias("given"),
+                F.concat(state["turns"], F.array(block)).alias("turns"),
+                now.alias("now"),
             )
 
-        start = F.struct(
-            F.transform(active, lambda s: F.lit(0)).alias("given"),
-            F.array().cast("array<int>").alias("turns"),
-        )
-        return F.aggregate(F.sequence(F.lit(0), n - 1), start, step, lambda s: s["turns"])
+        passed = F.when(shares > 0, 1 / shares).otherwise(F.lit(1.0))
+        return let(state["now"] + passed, lambda now: let(due(now), lambda k: go(now, k)))
 
-    return let(length, turn)
+    begin = F.struct(
+        F.transform(active, lambda s: F.lit(0).cast("bigint")).alias("given"),
+        F.array().cast("array<struct<source:string,block:bigint>>").alias("turns"),
+        start.alias("now"),
+    )
+    return F.aggregate(F.sequence(F.lit(1).cast("bigint"), blocks), begin, step, lambda s: s["turns"])
 
 
-def schedule(sources: DataFrame, cycle_parts: int = 2000) -> DataFrame:
-    """The timetable of `sources (source, weight, blocks)`.
+def schedule(sources: DataFrame, slice_turns: int = 1000) -> DataFrame:
+    """`source, block, turn` for all blocks of `sources (source, weight, blocks)`.
 
-    Returns `source, parts, phases`: phases lists the runs of cycles with the
-    same unfinished sources in which the source takes part, each as the first
-    cycle, the cycle after the last, the cycle's length, the turn at which
-    the run begins, and the source's turns within a cycle.
+    Weights are used as they are, never rounded. A source due less than once
+    in `slice_turns` turns has its blocks set at regular times from a seeded
+    random start on; where many such sources meet, the others may be off by a
+    few blocks, for that slice only.
     """
-    everything = Window.partitionBy()
-    parts = F.greatest(F.lit(1), F.round(F.col("weight") * cycle_parts / F.sum("weight").over(everything))).cast("int")
-    cycles = F.ceil(F.col("blocks") / F.col("parts"))
-    planned = sources.where("blocks > 0").withColumn("parts", parts).withColumn("cycles", cycles)
-    # All sources that last at least as long as this one.
-    lasting = Window.orderBy(F.desc("cycles")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    by_end = Window.orderBy("until")
-    phases = (
-        planned.select(
-            F.col("cycles").alias("until"),
-            F.array_sort(F.collect_list(F.struct("source", "parts")).over(lasting)).alias("active"),
+    total = sources.where("blocks > 0").agg(F.sum("weight")).first()[0] or 1.0
+    span = float(slice_turns)
+    planned = sources.where("blocks > 0").select(
+        "source", "blocks", F.greatest(F.col("weight") / total, F.lit(1e-12)).alias("w")
+    )
+    slices = F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("blocks") / (F.col("w") * span)) - 1)
+    so_far = Window.partitionBy("slice").orderBy("source")
+    in_time = Window.partitionBy("source").orderBy("slice")
+    before = F.coalesce(F.lag("sum").over(so_far), F.lit(0.0))
+    often = (
+        planned.where(F.col("w") * span >= 1)
+        .select("*", F.explode(slices).alias("slice"))
+        .withColumn("sum", F.sum(F.col("w") * span * F.col("slice")).over(so_far))
+        .withColumn("first", F.least("blocks", F.floor("sum") - F.floor(before)))
+        .withColumn("first", F.max("first").over(in_time))
+        .select(
+            "slice", "source", "first",
+            (F.coalesce(F.lead("first").over(in_time), F.col("blocks")) - F.col("first")).alias("blocks"),
+            "w", (F.col("blocks") / F.col("w")).alias("ends"), F.lit(1.0).alias("lead"),
         )
-        .dropDuplicates(["until"])
-        .withColumn("since", F.coalesce(F.lag("until").over(by_end), F.lit(0)))
-        .withColumn("length", F.aggregate("active", F.lit(0), lambda n, s: n + s["parts"]))
-        .withColumn("turns", _cycle(F.col("active")))
-        .withColumn("run", (F.col("until") - F.col("since")) * F.col("length"))
-        .withColumn("start", F.sum("run").over(by_end) - F.col("run"))
     )
-    phase = F.struct(
-        "since", "until", "length", "start",
-        F.filter(
-            F.transform("turns", lambda k, t: F.when(k == F.col("k"), t)), lambda t: t.isNotNull()
-        ).alias("turns"),
+    lead = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    rarely = (
+        planned.where(F.col("w") * span < 1)
+        .select("*", lead.alias("lead"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("first"))
+        .select(
+            F.floor((F.col("first") + F.col("lead")) / F.col("w") / span).alias("slice"), "source", "first",
+            F.lit(1).cast("bigint").alias("blocks"), "w", (F.col("blocks") / F.col("w")).alias("ends"), "lead",
+        )
     )
-    return (
-        phases.select("*", F.posexplode("active").alias("k", "who"))
-        .groupBy(F.col("who.source").alias("source"), F.col("who.parts").alias("parts"))
-        .agg(F.array_sort(F.collect_list(phase)).alias("phases"))
+    active = F.struct("source", "first", "blocks", "w", "ends", "lead")
+    planned = stored(
+        often.union(rarely)
+        .where("blocks > 0")
+        .groupBy("slice")
+        .agg(F.array_sort(F.collect_list(active)).alias("active"), F.sum("blocks").alias("turns")),
+        "mixing",
     )
+    # One short row for each slice, so one task can add them up.
+    starts = planned.select("slice", (F.sum("turns").over(Window.orderBy("slice")) - F.col("turns")).alias("start"))
+    turns = planned.select("slice", F.posexplode(_turns(F.col("active"), F.col("slice") * span)).alias("turn", "went"))
+    return turns.join(starts, "slice").select("went.source", "went.block", (F.col("start") + F.col("turn")).alias("turn"))
 
 
 def mix(
@@ -101,7 +127,7 @@ def mix(
     key: str = "doc_id",
     text: str = "text",
     block_rows: int = 100,
-    cycle_parts: int = 2000,
+    slice_turns: int = 1000,
     seed: int = 23,
 ) -> DataFrame:
     """Give every row of `docs` its place in the mix.
@@ -112,8 +138,7 @@ def mix(
     the target weights by source, 1 for sources it doesn't name; without it
     a source weighs the square root of its rows, which lifts small sources.
     Rows without a source form one source of their own. Within a source the
-    order is a seeded random one. Turns that an ended source leaves empty in
-    its last cycle are skipped, so turn numbers may have gaps.
+    order is a seeded random one.
     """
     # A source's name, or the empty text for none, so that joins need no nulls.
     name = F.coalesce(F.concat(F.lit("="), docs[source].cast("string")), F.lit(""))
@@ -127,15 +152,15 @@ def mix(
         weight = F.lit(1.0)
         for s, w in weights.items():
             weight = F.when(F.col("source") == "=" + s, F.lit(float(w))).otherwise(weight)
-    # Both tables have one row per source; stored, Spark knows their sizes
-    # and broadcasts them only if they are small.
+    # Stored, Spark knows how large these tables are and broadcasts them only
+    # if they are small.
     sources = stored(
         docs.groupBy(name.alias("source"))
         .agg(F.count(F.lit(1)).alias("rows"))
         .select("source", "rows", weight.alias("weight"), F.ceil(F.col("rows") / block_rows).alias("blocks")),
         "mixing",
     )
-    plan = stored(schedule(sources, cycle_parts), "mixing")
+    plan = stored(schedule(sources, slice_turns), "mixing")
     # Rows are numbered within small slices of a source, so that no task
     # orders a whole source; the slices' sizes give each slice its start.
     sliced = rows.join(sources.select("source", "rows"), "source").select(
@@ -149,14 +174,8 @@ def mix(
     )
     n = F.col("first") + F.row_number().over(Window.partitionBy("source", "slice").orderBy("order")) - 1
     numbered = sliced.join(starts, ["source", "slice"]).select("source", "record", n.alias("n"))
-    block = F.floor(F.col("n") / block_rows)
-    cycle = F.floor(block / F.col("parts"))
-    turn = let(
-        F.filter("phases", lambda p: cycle < p["until"])[0],
-        lambda p: p["start"]
-        + (cycle - p["since"]) * p["length"]
-        + F.get(p["turns"], (block % F.col("parts")).cast("int")),
-    )
-    return numbered.join(plan, "source").select(
-        "record", block.alias("block"), turn.alias("turn"), (F.col("n") % block_rows).cast("int").alias("place")
+    return (
+        numbered.withColumn("block", F.floor(F.col("n") / block_rows))
+        .join(plan, ["source", "block"])
+        .select("record", "block", "turn", (F.col("n") % block_rows).cast("int").alias("place"))
     )

@@ -85,7 +85,7 @@ def test_one_more_shard_only_takes_rows(spark):
 def test_no_source_strays_a_block_from_its_weight(spark):
     source = ["a"] * 600 + ["b"] * 300 + ["c"] * 100
     got = mixing.mix(
-        docs(spark, ["t"] * 1000, source=source), {"a": 6, "b": 3, "c": 1}, block_rows=10, cycle_parts=10
+        docs(spark, ["t"] * 1000, source=source), {"a": 6, "b": 3, "c": 1}, block_rows=10, slice_turns=10
     )
     turns = [r[0] for r in got.orderBy("turn", "place").select("record.source").collect()][::10]
     for share, name in ((0.6, "a"), (0.3, "b"), (0.1, "c")):
@@ -93,14 +93,37 @@ def test_no_source_strays_a_block_from_its_weight(spark):
             assert abs(turns[:n].count(name) - share * n) < 1
 
 
-def test_small_weights_take_no_more_than_their_share(spark):
-    many = [(f"s{i}", 1.0, 100) for i in range(150)]
-    plan = mixing.schedule(spark.createDataFrame([("half", 150.0, 9000), *many], "source string, weight double, blocks bigint"))
-    parts = {r["source"]: r["parts"] for r in plan.select("source", "parts").collect()}
-    assert abs(parts["half"] / sum(parts.values()) - 0.5) < 0.03
-    plan = mixing.schedule(spark.createDataFrame([("a", 1000.0, 9), ("b", 1.0, 9)], "source string, weight double, blocks bigint"))
-    parts = {r["source"]: r["parts"] for r in plan.select("source", "parts").collect()}
-    assert abs(parts["a"] / parts["b"] - 1000) < 10
+@pytest.mark.parametrize(
+    "sources",
+    [
+        [(1 / 3, 700)] + [(2 / 57, 70)] * 19,
+        [(300, 1500)] + [(1, 5)] * 300,
+        [(1000, 3000), (1, 3)],
+        [(5000, 3000), (1, 2), (0, 2)],
+        [(5, 100), (3, 900), (0.2, 300)],
+    ],
+    ids=["no whole cycle", "many small", "rare", "very rare", "ends early"],
+)
+def test_exact_weights_hold_however_long_the_mix(spark, sources):
+    rows = [(f"s{i:03}", float(w), b) for i, (w, b) in enumerate(sources)]
+    plan = mixing.schedule(spark.createDataFrame(rows, "source string, weight double, blocks bigint")).orderBy("turn").collect()
+    assert [r["turn"] for r in plan] == list(range(sum(b for _, _, b in rows)))
+    given, due = Counter(), Counter()
+    for r in plan:
+        assert r["block"] == given[r["source"]]
+        given[r["source"]] += 1
+        # Each turn is shared among the sources that still have blocks due.
+        left = 1.0
+        while left > 1e-9:
+            open_ = [(s, w, b) for s, w, b in rows if w and b - due[s] > 1e-9]
+            if not open_:
+                break
+            total = sum(w for _, w, _ in open_)
+            part = min(left, *[(b - due[s]) * total / w for s, w, b in open_])
+            for s, w, _ in open_:
+                due[s] += part * w / total
+            left -= part
+        assert all(abs(given[s] - due[s]) < 1.2 for s, w, _ in rows if w)
 
 
 def test_later_repeats_of_three_lines_go(spark):
