@@ -40,12 +40,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = private_data.find_private_data(_documents(spark, folder))
     both = F.concat("base", "added")
-    in_order = [F.array_sort(private_data.of_kind(both, k)) for k in private_data.KINDS]
+    in_order = [F.array_sort(private_data.of_kind(both, k)) for k in (*private_data.KINDS, private_data.SECRET)]
     return found.select(
         "doc_id",
         *[F.size(private_data.of_kind(F.col("base"), k)).cast("long").alias(f"n_{k}") for k in private_data.KINDS],
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
         _listed(F.concat(*in_order)).alias("spans"),
+        F.size(in_order[-1]).cast("long").alias("n_secret"),
     )
 
 

@@ -7,6 +7,10 @@ strings they surround form a graph, and scores pass back and forth along it.
 A pattern scores high when the strings it surrounds are known identifiers of
 one kind; a string scores high when good patterns surround it. Patterns that
 stay reliable name further identifiers, in formats no fixed pattern knows.
+
+Secrets (access tokens, keys, passwords) have no fixed format. Long random
+strings are their seeds, but count only where a reliable pattern names them: a
+checksum in running text is no secret.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 from sparkrecipes.llm.common import let, stored
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
 
 # Formats. Possessive quantifiers and the look-behinds change no match: they
 # keep the search linear in long runs of matching characters.
@@ -37,6 +42,9 @@ SHAPES = {
     "card": r"(?:[0-9][^0-9]?){12}",
     "phone": r"(?:[0-9][^0-9]?){7}",
 }
+SHAPES[SECRET] = r"(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{8,}"
+# Twenty letters and digits or more that change places at least four times.
+RANDOM = r"(?<![A-Za-z0-9])(?=[A-Za-z0-9]{20})[A-Za-z]*+(?:[0-9]++[A-Za-z]++){4}"
 MATCH = "struct<start:int,end:int,value:string>"
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
@@ -131,10 +139,7 @@ def _mentions(text: Column, base: Column) -> Column:
         _matches(text, CANDIDATE, r"[0-9@]"),
         lambda m: ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])),
     )
-    unknown = F.transform(
-        others,
-        lambda m: _span(F.lit(None).cast("string"), m),
-    )
+    unknown = F.transform(others, lambda m: _span(F.when(m["value"].rlike(RANDOM), SECRET), m))
     return F.transform(
         F.concat(base, unknown),
         lambda m: F.struct(m["kind"], m["start"], m["end"], m["value"], _contexts(text, m["start"], m["end"]).alias("contexts")),
@@ -184,7 +189,8 @@ def find_private_data(
     (identifiers named by their context), both arrays of structs `kind,
     start, end, value` in code points, the end exclusive. A string is added
     under the kind whose pattern scores highest, from `min_score` up, and
-    only if it has the kind's rough shape. Null texts hold nothing.
+    only if it has the kind's rough shape. `added` may hold secrets, without
+    the quotes or signs around them. Null texts hold nothing.
     """
     whole = F.coalesce(docs[text], F.lit(""))
     no_spans = F.array().cast(f"array<{SPAN}>")
@@ -204,15 +210,20 @@ def find_private_data(
     fits = F.lit(False)
     for kind, shape in SHAPES.items():
         fits = fits | ((F.col("named.kind") == kind) & F.col("value").rlike(shape))
+    # A secret is only the part of its string that has the shape of one.
+    core = F.when(F.col("named.kind") == SECRET, F.regexp_extract("value", SHAPES[SECRET], 0)).otherwise(F.col("value"))
+    start = F.col("start") + F.instr("value", F.col("core")) - 1
+    span = F.struct("named.kind", start.alias("start"), (start + F.length("core")).alias("end"), F.col("core").alias("value"))
     added = (
-        mentions.where("kind IS NULL")
+        mentions.where(F.col("kind").isNull() | (F.col("kind") == SECRET))
         .select("row", "start", "end", "value", F.explode("contexts").alias("pattern"))
         .join(patterns.withColumnRenamed("kind", "as"), "pattern")
         .groupBy("row", "start", "end", "value")
         .agg(F.max(F.struct("score", F.col("as").alias("kind"))).alias("named"))
         .where(fits)
+        .withColumn("core", core)
         .groupBy("row")
-        .agg(F.array_sort(F.collect_list(F.struct("named.kind", "start", "end", "value"))).alias("added"))
+        .agg(F.array_sort(F.collect_list(span)).alias("added"))
     )
     return found.join(added, "row", "left").select(
         F.col("_key").alias(key), "base", F.coalesce("added", no_spans).alias("added")

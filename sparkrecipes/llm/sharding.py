@@ -32,6 +32,7 @@ def write_shards(
     n_shards: int = 40,
     bucket_bytes: int = 16 << 20,
     seed: int = 17,
+    stretch: Column | None = None,
 ) -> DataFrame:
     """Write `docs` in random order as `n_shards` shards under `path`.
 
@@ -40,23 +41,28 @@ def write_shards(
     number of buckets of a shard follows from its size, so that a bucket
     stays near `bucket_bytes` however large or uneven the shards are. Null
     keys share one shard and are spread over its buckets by their text.
+
+    Documents whose order matters are shuffled only within stretches of it:
+    `stretch` numbers consecutive stretches, each of which is one bucket of
+    every shard. The caller keeps them small enough for a task's memory.
     Returns the shards as `read_shards` does.
     """
     spark = docs.sparkSession
     placed = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("record"),
         shard_of(docs[key], n_shards, seed).alias("shard"),
-        F.xxhash64(docs[key], docs[text], F.lit(seed + 1)).alias("spread"),
+        (F.xxhash64(docs[key], docs[text], F.lit(seed + 1)) if stretch is None else stretch).alias("spread"),
     )
-    sizes = (
+    sizes = [] if stretch is not None else (
         docs.groupBy(shard_of(docs[key], n_shards, seed).alias("shard"))
         .agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64).alias("bytes"))
         .collect()
     )
     buckets = {r["shard"]: max(1, math.ceil(r["bytes"] / bucket_bytes)) for r in sizes}
     per_shard = F.array(*[F.lit(buckets.get(s, 1)) for s in range(n_shards)])
+    bucket = F.pmod("spread", F.get(per_shard, F.col("shard"))) if stretch is None else F.col("spread").cast("bigint")
     (
-        placed.groupBy("shard", F.pmod("spread", F.get(per_shard, F.col("shard"))).alias("bucket"))
+        placed.groupBy("shard", bucket.alias("bucket"))
         .agg(F.shuffle(F.collect_list("record"), F.lit(seed)).alias("records"))
         .select("shard", "bucket", F.posexplode("records").alias("pos", "record"))
         .write.partitionBy("shard")

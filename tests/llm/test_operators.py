@@ -180,6 +180,16 @@ def test_formats_and_contexts_name_identifiers(spark):
     assert [(s["start"], s["end"]) for s in got[15]["base"]] == [(22, 28), (0, 19)]
 
 
+def test_secrets_are_found_where_their_context_names_them(spark):
+    # Tokens and checksums are random strings made up for this test.
+    token = [f"{random.Random(i).getrandbits(160) | 1 << 159:040x}" for i in range(20)]
+    texts = [f'{prose(5, i)} token = "{t}"### {prose(5, i + 50)}' for i, t in enumerate(token[:15])]
+    texts += [f"{prose(5, 99)} {token[15]} {prose(5, 98)}", 'set token = "s3cr3t-k3y" here', 'token = "unset" 😀']
+    got = [r["added"] for r in private_data.find_private_data(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert [[s["value"] for s in spans] for spans in got] == [*[[t] for t in token[:15]], [], ["s3cr3t-k3y"], []]
+    assert all(text[s["start"] : s["end"]] == s["value"] and s["kind"] == "secret" for text, spans in zip(texts, got) for s in spans)
+
+
 def test_index_finds_what_a_scan_finds():
     seq = np.random.default_rng(1).integers(FIRST, FIRST + 3, 500)
     index = FmIndex(seq)
