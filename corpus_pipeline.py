@@ -6,13 +6,18 @@ takes (spark, docs, folder) and returns the documents it keeps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrecipes.llm import decontamination, language, mixing, near_duplicates, sharding
 from sparkrecipes.session import work_folder
 from sparkrecipes.sources.tables import read_table
 
+# Documents that are shuffled together. Spread over all shards, they are few
+# enough for a task's memory.
+STRETCH_ROWS = 50_000
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without text in any language, and correct the language
@@ -45,9 +50,30 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mixing.mix(docs).orderBy("turn", "place").select("record.*")
 
 
+def _stretch(docs: DataFrame) -> Column | None:
+    """The number of the consecutive stretch of stored rows that a row is in;
+    None if `docs` doesn't come straight from files and so has no order."""
+
+    def number(pattern: str) -> Column:
+        return F.coalesce(F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("bigint"), F.lit(0))
+
+    # Spark numbers the files of an ordered table, and splits of large ones.
+    file = number(r"^part-(\d+)") * (1 << 32) + number(r"-c(\d+)\.") * (1 << 20)
+    found = file + F.floor(F.col("_metadata.row_index") / STRETCH_ROWS)
+    try:
+        docs.select(found)
+    except AnalysisException:
+        return None
+    return found
+
+
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the documents as shuffled shards; returns them with their place."""
-    shards = sharding.write_shards(docs, work_folder(spark, "shards"))
+    """Write the documents as shuffled shards; returns them with their place.
+
+    They are shuffled within stretches of their stored order, so that every
+    part of every shard holds the sources in the proportions of the mix.
+    """
+    shards = sharding.write_shards(docs, work_folder(spark, "shards"), stretch=_stretch(docs))
     return shards.select("record.*", "shard", "slot")
 
 
