@@ -76,10 +76,10 @@ def schedule(sources: DataFrame, slice_turns: int = 1000) -> DataFrame:
     random start on; where many such sources meet, the others may be off by a
     few blocks, for that slice only.
     """
-    total = sources.where("blocks > 0").agg(F.sum("weight")).first()[0] or 1.0
+    total, n = sources.where("blocks > 0").agg(F.sum("weight"), F.sum("blocks")).first()
     span = float(slice_turns)
     planned = sources.where("blocks > 0").select(
-        "source", "blocks", F.greatest(F.col("weight") / total, F.lit(1e-12)).alias("w")
+        "source", "blocks", F.greatest(F.col("weight") / (total or 1.0), F.lit(1e-12)).alias("w")
     )
     slices = F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("blocks") / (F.col("w") * span)) - 1)
     so_far = Window.partitionBy("slice").orderBy("source")
@@ -116,7 +116,9 @@ def schedule(sources: DataFrame, slice_turns: int = 1000) -> DataFrame:
     )
     # One short row for each slice, so one task can add them up.
     starts = planned.select("slice", (F.sum("turns").over(Window.orderBy("slice")) - F.col("turns")).alias("start"))
-    turns = planned.select("slice", F.posexplode(_turns(F.col("active"), F.col("slice") * span)).alias("turn", "went"))
+    # Slices are few bytes but much work; an explicit count keeps them apart.
+    apart = planned.repartition(min(10_000, 1 + (n or 0) // slice_turns), "slice")
+    turns = apart.select("slice", F.posexplode(_turns(F.col("active"), F.col("slice") * span)).alias("turn", "went"))
     return turns.join(starts, "slice").select("went.source", "went.block", (F.col("start") + F.col("turn")).alias("turn"))
 
 
@@ -174,8 +176,7 @@ def mix(
     )
     n = F.col("first") + F.row_number().over(Window.partitionBy("source", "slice").orderBy("order")) - 1
     numbered = sliced.join(starts, ["source", "slice"]).select("source", "record", n.alias("n"))
-    return (
-        numbered.withColumn("block", F.floor(F.col("n") / block_rows))
-        .join(plan, ["source", "block"])
-        .select("record", "block", "turn", (F.col("n") % block_rows).cast("int").alias("place"))
+    its_turn = (numbered["source"] == plan["source"]) & (F.floor(F.col("n") / block_rows) == plan["block"])
+    return numbered.join(plan, its_turn).select(
+        "record", "block", "turn", (F.col("n") % block_rows).cast("int").alias("place")
     )
