@@ -479,11 +479,12 @@ def ingest_plays(spark: SparkSession, folder: str, work: str | None = None) -> D
     returns the clean table as written."""
     from sparkrecipes.session import work_folder
     from sparkrecipes.sources.ingest import ingest_files
+    from sparkrecipes.sources.snapshots import read_latest
     from sparkrecipes.sources.tables import table_path
 
     work = work or work_folder(spark, "ingest_plays")
     result = ingest_files(spark, table_path(folder, "plays"), f"{work}/clean", f"{work}/quarantine")
-    return spark.read.parquet(result.clean)
+    return read_latest(spark, result.clean)
 
 
 INGEST_PLAYS_SQL = """

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkrecipes.sources.snapshots import publish
 from sparkrecipes.sources.tables import SCHEMAS
 
 
@@ -64,11 +65,12 @@ def ingest_files(
     """Load the files under `input_path` with a fixed schema into a clean table.
 
     Files whose schema does not match are rejected: not read, and listed in
-    the result and in the table `<quarantine_path>_files`. Rows with a NULL in any column are written to the quarantine
-    table; the other rows are de-duplicated on `key` (all columns by
-    default) and written to the clean table. Both tables are replaced
-    through Spark's commit protocol, so a rerun on the same input produces
-    the same tables and a failed run publishes no partial output.
+    the result and in the table `<quarantine_path>_files`. Rows with a NULL in
+    any column are written to the quarantine table; the other rows are
+    de-duplicated on `key` (all columns by default) and written to the clean
+    table. Each table gets a new snapshot, to be read with `read_latest`: a
+    rerun on the same input gives the same rows, and a run that stops midway
+    leaves the earlier ones in place. The clean table comes last.
     """
     schema = _schema(spark, schema_ddl)
     cols = schema.fieldNames()
@@ -79,7 +81,7 @@ def ingest_files(
         raw = spark.createDataFrame([], schema)
     ok = complete_rows(raw, cols)
     names = spark.createDataFrame([(f,) for f in rejected], "file string")
-    names.write.mode("overwrite").parquet(f"{quarantine_path}_files")
-    raw.where(~ok).write.mode("overwrite").parquet(quarantine_path)
-    raw.where(ok).dropDuplicates(key or cols).write.mode("overwrite").parquet(clean_path)
+    publish(names, f"{quarantine_path}_files")
+    publish(raw.where(~ok), quarantine_path)
+    publish(raw.where(ok).dropDuplicates(key or cols), clean_path)
     return IngestResult(clean_path, quarantine_path, accepted, rejected)

@@ -1,62 +1,61 @@
-"""Keyed tables kept as numbered snapshots, for upserts on plain parquet.
+"""Tables kept as numbered snapshots, on plain parquet.
 
-A table at `path` holds `version=<n>` partitions; readers take the highest
-version. An upsert writes the next version -- the previous rows of keys not
-in the update plus the update -- with dynamic partition overwrite, so a
-failed attempt leaves no visible version and a retry rewrites only its own.
-Nothing is ever read and overwritten in the same folder.
+A table at `path` holds one folder `version=<n>` for each snapshot; readers
+take the newest complete one. A job writes the next snapshot beside the last,
+and Spark marks it complete when all its files are there. A job that stops
+midway so leaves the table as it was, and readers never see half of a change.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+PREFIX = "version="
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        # Only a missing table may be started anew; an unreadable one may not.
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+def _snapshots(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The snapshots under `path`, and whether each is complete. A folder that
+    is there but holds none is no such table, and an error."""
+    at = spark._jvm.org.apache.hadoop.fs.Path
+    folder = at(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return {}
+    found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith(PREFIX)]
+    if not found:
+        raise AnalysisException(f"{path} holds no snapshots of a table")
+    return {int(p.getName()[len(PREFIX) :]): files.exists(at(p, "_SUCCESS")) for p in found}
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    t = _versions(spark, path)
-    if t is None:
-        return None
-    return t.select(F.max("version")).first()[0]
+    """The number of the newest complete snapshot; None if there is none."""
+    return max((n for n, complete in _snapshots(spark, path).items() if complete), default=None)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the newest snapshot (partition pruning keeps the scan to it)."""
+    """The rows of the newest complete snapshot."""
     v = latest_version(spark, path)
     if v is None:
         raise FileNotFoundError(f"no snapshot table at {path}")
-    return spark.read.parquet(path).where(F.col("version") == v).drop("version")
+    return spark.read.parquet(f"{path}/{PREFIX}{v}")
+
+
+def publish(rows: DataFrame, path: str) -> int:
+    """Make `rows` the table's newest snapshot, and return its number. They
+    may come from the table itself: earlier snapshots stay as they are."""
+    new = max(_snapshots(rows.sparkSession, path), default=-1) + 1
+    rows.write.parquet(f"{path}/{PREFIX}{new}")
+    return new
 
 
 def upsert(updates: DataFrame, path: str, key: Sequence[str]) -> int:
-    """Write a new snapshot: current rows whose key is not in `updates`, plus
-    `updates`. Returns the new version number."""
+    """Publish the current rows whose key is not in `updates`, plus
+    `updates`. Returns the new snapshot's number."""
     spark = updates.sparkSession
-    v = latest_version(spark, path)
-    if v is None:
-        merged, new = updates, 0
-    else:
-        current = read_latest(spark, path)
-        merged = current.join(updates.select(*key), list(key), "left_anti").unionByName(updates)
-        new = v + 1
-    (
-        merged.withColumn("version", F.lit(new))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(path)
-    )
-    return new
+    if latest_version(spark, path) is None:
+        return publish(updates, path)
+    kept = read_latest(spark, path).join(updates.select(*key), list(key), "left_anti")
+    return publish(kept.unionByName(updates), path)

@@ -9,6 +9,7 @@ from sparkrecipes.functions.numeric import usable
 from sparkrecipes.operators import sets, sketches
 from sparkrecipes.plans import listening, ratings
 from sparkrecipes.sources import ingest
+from sparkrecipes.sources.snapshots import publish, read_latest
 from sparkrecipes.sources.tables import read_table
 
 
@@ -108,11 +109,28 @@ def test_only_files_that_are_no_plays_are_rejected(spark, work, tmp_path, monkey
     (tmp_path / "in" / "broken.parquet").write_text("made up for the test")
     result = ingest.ingest_files(spark, f"{tmp_path}/in", f"{work}/clean", f"{work}/aside")
     assert [f.rsplit("/", 1)[1] for f in result.rejected_files] == ["broken.parquet"]
-    assert spark.read.parquet(f"{work}/aside_files").count() == spark.read.parquet(result.clean).count() == 1
+    clean = read_latest(spark, result.clean)
+    assert read_latest(spark, f"{work}/aside_files").count() == clean.count() == 1
 
     def fault(*_):
         raise OSError("connection lost")
 
     monkeypatch.setattr(ingest, "_matches", fault)
     with pytest.raises(OSError):
-        ingest.split_by_schema(spark, f"{tmp_path}/in", spark.read.parquet(result.clean).schema)
+        ingest.split_by_schema(spark, f"{tmp_path}/in", clean.schema)
+
+
+def test_a_run_that_stops_midway_leaves_the_last_table(spark, work, tmp_path):
+    plays = spark.createDataFrame([("u", "t", 1), ("u", "t", 1)], "user string, track string, timestamp bigint")
+    plays.write.parquet(f"{tmp_path}/in")
+
+    def load():
+        return ingest.ingest_files(spark, f"{tmp_path}/in", f"{work}/clean", f"{work}/aside").clean
+
+    clean = load()
+    stops = F.when(F.col("timestamp") == 1, F.raise_error(F.lit("made up for the test"))).otherwise(F.col("timestamp"))
+    with pytest.raises(Exception, match="made up for the test"):
+        publish(plays.withColumn("timestamp", stops.cast("bigint")), clean)
+    assert [tuple(r) for r in read_latest(spark, clean).collect()] == [("u", "t", 1)]
+    load()
+    assert [tuple(r) for r in read_latest(spark, clean).collect()] == [("u", "t", 1)]
