@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from sparkrecipes.functions.vectors import cosine_from_parts, dot, squared_norm, usable_vector
 from sparkrecipes.operators.joins import MAX_KEY_ROWS_PER_TASK, spread_join
@@ -72,46 +73,109 @@ def score_pairs(
     )
 
 
-def _best_of_block(key: str, vec: str, neighbour: str, name: str, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Scores a block of rows against a block of others; keeps each row's k
-    highest cosines, equal ones by lowest key."""
+class _Matrix:
+    """Vectors as columns for exact sums, and scaled to length 1 for a fast product."""
 
-    def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        flat = table.column(vec).combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        rows = flat.reshape(len(table), -1)
+    def __init__(self, column: pa.Array) -> None:
+        rows = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
         # Scaling by a power of two is exact and keeps squares within range.
         _, exponent = np.frexp(np.abs(rows).max(axis=1))
-        columns = np.ascontiguousarray(np.ldexp(rows, -exponent[:, None]).T)
-        return columns, sum(c * c for c in columns)
-
-    def best(rows: pa.Table, others: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(rows) and len(others):
-            others = others.sort_by(neighbour)
-            (a, a2), (b, b2) = matrix(rows), matrix(others)
-            itself = pc.fill_null(pc.index_in(rows.column(key), others.column(neighbour).combine_chunks()), -1).to_numpy()
-            for at in range(0, len(rows), 64):  # what is scored at once fits the processor's cache
-                part = slice(at, at + 64)
-                # Summed in the order of the elements, so that equal vectors
-                # score exactly alike wherever they stand.
-                score = a[0, part, None] * b[0]
-                for x, y in zip(a[1:], b[1:]):
-                    score += x[part, None] * y
-                score /= np.sqrt(a2[part, None] * b2)
-                np.clip(score, -1, 1, out=score)
-                same = np.flatnonzero(itself[part] >= 0)
-                score[same, itself[part][same]] = -2
-                least = np.partition(score, -k)[:, -k] if k < len(others) else np.full(len(score), -1.0)
-                i, j = np.nonzero(score >= np.maximum(least, -1)[:, None])
-                value = score[i, j]
-                order = np.lexsort((j, -value, i))
-                i, j, value = i[order], j[order], value[order]
-                first = np.arange(len(i)) - np.searchsorted(i, i) < k
-                found.append((i[first] + at, j[first], value[first]))
-        i, j, value = (np.concatenate(x) for x in zip(*found))
-        return pa.table({key: rows.column(key).take(i), neighbour: others.column(neighbour).take(j), name: value})
-
-    return best
+        self.columns = np.ascontiguousarray(np.ldexp(rows, -exponent[:, None]).T)
+        self.squares = sum(c * c for c in self.columns)
+        self.unit = np.ascontiguousarray((self.columns / np.sqrt(self.squares)).T, np.float32)
+
+
+def _cosines(a: _Matrix, i: np.ndarray, b: _Matrix, j: np.ndarray) -> np.ndarray:
+    """Cosine of each pair, summed in the order of the elements, so that equal
+    vectors score exactly alike wherever they stand."""
+    total = a.columns[0][i] * b.columns[0][j]
+    for x, y in zip(a.columns[1:], b.columns[1:]):
+        total += x[i] * y[j]
+    return np.clip(total / np.sqrt(a.squares[i] * b.squares[j]), -1, 1)
+
+
+class _Best:
+    """The k best neighbours so far of a block of rows. Others come in
+    ascending order of their keys, so that of equal ones the first stays."""
+
+    def __init__(self, keys: pa.Array, vecs: pa.Array, k: int) -> None:
+        self.keys, self.rows, self.k = np.array(keys.to_pylist(), object), _Matrix(vecs), k
+        self.score = np.full((len(keys), k), -np.inf)
+        self.found = np.full((len(keys), k), None, object)
+
+    def _close(self, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs that may be among the best: single precision finds them, with
+        room for its rounding."""
+        room = (len(others) + 4) * 2.0**-22
+        pairs = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for at in range(0, len(self.keys), 128):  # what is scored at once fits the processor's cache
+            score = self.rows.unit[at : at + 128] @ others
+            least = self.score[at : at + 128, -1] - room
+            hit = np.flatnonzero(score.max(axis=1) >= least)
+            if len(hit):
+                score, least = score[hit], least[hit]
+                # One more than k, as a row may meet itself.
+                if score.shape[1] > self.k + 1 and np.isneginf(least).any():
+                    least = np.maximum(least, np.partition(score, -self.k - 1)[:, -self.k - 1] - 2 * room)
+                i, j = np.nonzero(score >= least[:, None])
+                pairs.append((hit[i] + at, j))
+        i, j = (np.concatenate(x) for x in zip(*pairs))
+        return i, j
+
+    def add(self, keys: pa.Array, vecs: pa.Array) -> None:
+        names, others = np.array(keys.to_pylist(), object), _Matrix(vecs)
+        for at in range(0, len(names), 2048):
+            i, j = self._close(np.ascontiguousarray(others.unit[at : at + 2048].T))
+            j += at
+            other = self.keys[i] != names[j]
+            i, j = i[other], j[other]
+            value = _cosines(self.rows, i, others, j)
+            better = value > self.score[i, -1]
+            i, j, value = i[better], j[better], value[better]
+            changed = np.unique(i)
+            row = np.concatenate([np.repeat(changed, self.k), i])
+            score = np.concatenate([self.score[changed].ravel(), value])
+            name = np.concatenate([self.found[changed].ravel(), names[j]])
+            order = np.lexsort((-score, row))  # stable: earlier ones first
+            row = row[order]
+            place = np.arange(len(row)) - np.searchsorted(row, row)
+            kept = place < self.k
+            self.score[row[kept], place[kept]] = score[order][kept]
+            self.found[row[kept], place[kept]] = name[order][kept]
+
+    def result(self, schema: pa.Schema) -> pa.RecordBatch:
+        i, place = np.nonzero(self.score > -np.inf)
+        columns = [self.keys[i], place + 1, self.found[i, place], self.score[i, place]]
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _best_by_block(k: int, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For batches of `block, other, key, vec`, in this order: each block's rows
+    are held, and its others pass by."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def runs() -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+            for batch in batches:
+                place = batch.column(0).to_numpy() * 2 + batch.column(1).to_numpy(zero_copy_only=False)
+                cuts = [0, *(np.flatnonzero(np.diff(place)) + 1), len(place)]
+                for a, b in zip(cuts, cuts[1:]):
+                    if b > a:
+                        yield (int(place[a]) // 2, bool(place[a] % 2)), batch.slice(a, b - a)
+
+        for _, block in groupby(runs(), lambda run: run[0][0]):
+            best, rows = None, []
+            for (_, other), part in block:
+                if not other:
+                    rows.append(part)
+                elif rows:
+                    if best is None:
+                        held = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
+                        best = _Best(held.column(2), held.column(3), k)
+                    best.add(part.column(2), part.column(3))
+            if best:
+                yield best.result(schema)
+
+    return run
 
 
 def nearest_neighbours(
@@ -122,7 +186,7 @@ def nearest_neighbours(
     neighbour: str = "neighbour",
     name: str = "cosine",
     others: DataFrame | None = None,
-    block_rows: int = 4096,
+    block_rows: int = 65_536,
 ) -> DataFrame:
     """The k rows of `others` most similar to each row of `vectors`, by
     cosine: `key, rank, neighbour, cosine`, equal cosines by lowest neighbour.
@@ -131,37 +195,31 @@ def nearest_neighbours(
     Without `others` the rows of `vectors` are compared with each other; a row
     is never its own neighbour.
 
-    The result is exact, so every vector is scored against every other. Both
-    sides are cut into blocks of about `block_rows` rows, and each pair of
-    blocks is a group of its own: memory is bounded by the block, and a pair
-    passes on at most k rows for each of its rows.
+    The result is exact, so every vector is scored against every other. The
+    rows are cut into blocks of at most about `block_rows` rows. A task holds
+    one block and its best neighbours so far, while the others pass by in
+    batches: memory is bounded by the block, and only results leave the task.
+    Of equal vectors only the lowest k + 1 keys can be anyone's neighbours.
     """
     others = vectors if others is None else others
-    n_rows, n_others = (max(1, math.ceil(df.count() / block_rows)) for df in (vectors, others))
-    # A pair of blocks is few bytes but much work; with an explicit count,
-    # adaptive execution doesn't join pairs into fewer tasks.
-    tasks = max(min(n_rows * n_others, 10_000), vectors.sparkSession.sparkContext.defaultParallelism)
-
-    def blocks(df: DataFrame, column: str, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        block = F.pmod(F.xxhash64(key), F.lit(n_own)).alias(own)
-        copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long"))).alias(other)
-        return df.select(F.col(key).alias(column), vec, block, copies).repartition(tasks, "_row", "_other")
-
+    slots = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = slots * max(1, math.ceil(vectors.count() / (block_rows * slots)))
+    alike = F.row_number().over(Window.partitionBy(vec).orderBy(key))
+    others = others.select(key, vec).withColumn("_alike", alike).where(F.col("_alike") <= k + 1)
+    own = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    rows = vectors.select(own.alias("_block"), F.lit(False).alias("_other"), key, vec)
+    dealt = rows.union(others.select(every.alias("_block"), F.lit(True).alias("_other"), key, vec))
     schema = StructType([
         StructField(key, vectors.schema[key].dataType),
+        StructField("rank", IntegerType()),
         StructField(neighbour, others.schema[key].dataType),
         StructField(name, DoubleType()),
     ])
-    left = blocks(vectors, key, "_row", n_rows, "_other", n_others)
-    right = blocks(others, neighbour, "_other", n_others, "_row", n_rows)
-    scored = (
-        left.groupBy("_row", "_other")
-        .cogroup(right.groupBy("_row", "_other"))
-        .applyInArrow(_best_of_block(key, vec, neighbour, name, k), schema)
-    )
-    w = Window.partitionBy(key).orderBy(F.col(name).desc(), F.col(neighbour).asc())
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        key, F.col("rank").cast("int").alias("rank"), neighbour, name
+    return (
+        dealt.repartitionById(blocks, "_block")
+        .sortWithinPartitions("_block", "_other", key)
+        .mapInArrow(_best_by_block(k, to_arrow_schema(schema)), schema)
     )
 
 

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -370,3 +371,21 @@ def test_row_function_sees_nulls_as_none_and_keeps_nan(spark):
         df, mean, "user string, mean_score double", (TypeError,)).collect()}
     assert set(out) == {"b", "d"}
     assert out["d"] == 3.0 and out["b"] != out["b"]
+
+
+def test_a_block_keeps_only_its_best_neighbours_as_others_pass():
+    from sparkrecipes.operators import vectors
+
+    rng = np.random.default_rng(3)
+    plain = rng.integers(-2, 3, (3000, 4)).astype(float) + [9, 0, 0, 0]  # few different vectors, so many tie
+    keys, vecs = pa.array([f"{i:04}" for i in range(3000)]), pa.array(plain.tolist())
+    best = vectors._Best(keys[:50], vecs[:50], 3)
+    for at in range(0, 3000, 700):
+        best.add(keys[at : at + 700], vecs[at : at + 700])
+    dots = sum(plain[:50, None, c] * plain[None, :, c] for c in range(4))
+    squares = (plain**2).sum(axis=1)
+    score = np.clip(dots / np.sqrt(squares[:50, None] * squares), -1, 1)
+    score[np.arange(50), np.arange(50)] = -2
+    want = np.argsort(-score, axis=1, kind="stable")[:, :3]
+    assert best.found.tolist() == [[f"{j:04}" for j in row] for row in want]
+    assert best.score.shape == (50, 3)
