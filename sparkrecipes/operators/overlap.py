@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrecipes.operators.joins import MAX_KEY_ROWS_PER_TASK, spread_join
+from sparkrecipes.operators.ordering import number_rows
 from sparkrecipes.operators.ranking import top_k_per_key
 from sparkrecipes.sources.interim import stored
 
@@ -45,8 +46,14 @@ def recommend_by_overlap(
     list is opened only for users whose `k`-th score so far it could still
     reach, and only down to that score, so the result is exact while most of
     the long lists stay closed.
+
+    Pairs of items are many more than items, so they are made of the items'
+    numbers in sorted order, which take less room and break ties alike.
     """
-    saved = stored(saves.dropna(subset=[user, item]).select(user, item).distinct(), "overlap")
+    named = stored(saves.dropna(subset=[user, item]).select(user, item).distinct(), "overlap")
+    numbers = stored(number_rows(named.select(F.col(item).alias("_name")).distinct(), ["_name"], name="_number"), "overlap")
+    saved = named.join(numbers, F.col(item) == F.col("_name")).select(user, F.col("_number").alias(item))
+    saved = stored(saved, "overlap")
     near = stored(overlapping_items(saved, user, item, max_key_rows), "overlap")
     start = saved.withColumnRenamed(item, "item")
 
@@ -61,4 +68,7 @@ def recommend_by_overlap(
     open_ = start.join(onward, "item").join(least, user, "left").where(F.col("most") >= reach).select(user, "item", reach.alias("least"))
     rest = open_.join(near.where(F.col("place") > depth), "item").where(F.col("overlap") >= F.col("least"))
     known = first.select(user, F.col(item).alias("near"), F.col("score").alias("overlap"))
-    return best(rest.select(user, "near", "overlap").union(known)).select(user, F.col("rank").cast("int").alias("rank"), item, "score")
+    top = best(rest.select(user, "near", "overlap").union(known))
+    return top.join(numbers, F.col(item) == F.col("_number")).select(
+        user, F.col("rank").cast("int").alias("rank"), F.col("_name").alias(item), "score"
+    )

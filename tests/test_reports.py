@@ -187,3 +187,18 @@ def test_closed_sessions_appear_once_over_restarts(spark, work):
         seen.append(sorted(map(tuple, table.collect())))
     v = [("v", 5, 0, 1), ("v", HOUR + 5, 0, 1)]
     assert seen == [[], [], v, [("u", 0, 2 * HOUR - 2, 3), *v]]
+
+
+def test_recommendations_pair_numbers_instead_of_names(spark, monkeypatch):
+    paired = []
+    pairs = overlap.overlapping_items
+
+    def watched(saved, *rest):
+        paired.append(dict(saved.dtypes)["track"])
+        return pairs(saved, *rest)
+
+    monkeypatch.setattr(overlap, "overlapping_items", watched)
+    saves = spark.createDataFrame([("u", "b"), ("u", "a"), ("v", "b"), ("v", "d"), ("v", "c")], "user string, track string")
+    found = overlap.recommend_by_overlap(saves, "user", "track", 1).collect()
+    assert sorted(map(tuple, found)) == [("u", 1, "c", 0.5), ("v", 1, "a", 0.5)]
+    assert paired == ["bigint"]
