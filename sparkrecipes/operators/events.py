@@ -83,8 +83,9 @@ def session_stats_per_user(sessions: DataFrame, user: str = "user") -> DataFrame
     )
 
 
-# Width of the time slices that `followed_by` orders in one task.
-SUCCESSOR_SLICE_MS = 60_000
+# Width of the time slices that are ordered in one task to find successors.
+# Most users have few events an hour, so slices are far fewer than events.
+SUCCESSOR_SLICE_MS = HOUR_MS
 
 
 def followed_by(
@@ -111,7 +112,8 @@ def followed_by(
     non-empty slice: each slice is summarised by its first event (a partial
     aggregate), and a `lead` over those summaries -- one row per non-empty
     slice, bounded by the user's active time span rather than by the
-    number of events -- hands it back to the slice before.
+    number of events -- hands it back to the slice before. The events are
+    moved to their slices once, for both steps.
     """
 
     def tagged(df: DataFrame, tag: int) -> DataFrame:
@@ -123,6 +125,7 @@ def followed_by(
         )
 
     ev = tagged(first, 0).unionByName(tagged(then, 1)).withColumn("_s", time_bucket("_t", slice_ms))
+    ev = ev.repartition("_u", "_s")
     key = F.struct("_t", "_k", "_i")
     w = Window.partitionBy("_u", "_s").orderBy("_t", "_k", "_i")
     with_next = ev.withColumn("_nx", F.lead(key).over(w))
@@ -196,7 +199,7 @@ def latest_before(
     )
 
 
-def peak_per_day(intervals: DataFrame, start: str = "start", end: str = "end", slice_ms: int = SUCCESSOR_SLICE_MS) -> DataFrame:
+def peak_per_day(intervals: DataFrame, start: str = "start", end: str = "end", slice_ms: int = 60_000) -> DataFrame:
     """Per UTC day (`day`, from 0 for 1970-01-01) the most `intervals` that
     hold the same millisecond (`peak`) and the first such one (`peak_at`).
     Both ends of an interval belong to it, and it counts on every day it

@@ -202,3 +202,11 @@ def test_recommendations_pair_numbers_instead_of_names(spark, monkeypatch):
     found = overlap.recommend_by_overlap(saves, "user", "track", 1).collect()
     assert sorted(map(tuple, found)) == [("u", 1, "c", 0.5), ("v", 1, "a", 0.5)]
     assert paired == ["bigint"]
+
+
+def test_followed_by_moves_events_to_their_slices_once(spark):
+    plays = spark.createDataFrame([("u", "a", 5), ("u", "b", 9)], "user string, track string, timestamp bigint")
+    saves = spark.createDataFrame([("u", "b", 10)], plays.schema)
+    found = events.followed_by(plays.where("user is not null"), saves.where("user is not null"))
+    assert [tuple(r) for r in found.collect()] == [("u", "b", 9, 10)]
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
