@@ -149,16 +149,22 @@ def followed_by(
 
 
 def with_next(
-    events: DataFrame, user: str, order: Sequence[str], name: str = "next", slice_ms: int = SUCCESSOR_SLICE_MS
+    events: DataFrame, user: str, order: Sequence[str], name: str = "next", slice_ms: int = SUCCESSOR_SLICE_MS,
+    distinct: bool = False,
 ) -> DataFrame:
     """`events` with the user's next event as a struct of the `order` columns,
     the first of which is a time in ms; null after the last event.
 
     As in `followed_by`, a task orders one user's events of one time slice,
     and the first event of the next slice with events is handed back to it.
+    With `distinct` repeated rows count once; they meet in their slice, so
+    that removing them moves nothing more.
     """
     key = F.struct(*order)
     sliced = events.withColumn("_slice", time_bucket(order[0], slice_ms))
+    sliced = sliced.where(F.col(user).isNotNull() & F.col("_slice").isNotNull()).repartition(user, "_slice")
+    if distinct:
+        sliced = sliced.distinct()
     ahead = F.lead(key).over(Window.partitionBy(user, "_slice").orderBy(*order))
     firsts = sliced.groupBy(user, "_slice").agg(F.min(key).alias("_first"))
     across = firsts.select(user, "_slice", F.lead("_first").over(Window.partitionBy(user).orderBy("_slice")).alias("_across"))

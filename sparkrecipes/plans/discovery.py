@@ -44,9 +44,9 @@ def next_tracks(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """For every track the `k` tracks that most often follow it within an
     hour, and their share of all that do; written as a table and read back.
     A track doesn't follow itself, and blocked tracks follow none."""
-    plays = read_table(spark, folder, "plays").dropna(subset=["track", "timestamp"]).distinct()
+    plays = read_table(spark, folder, "plays").dropna(subset=["track", "timestamp"])
     pairs = (
-        with_next(plays, "user", ["timestamp", "track"])
+        with_next(plays, "user", ["timestamp", "track"], distinct=True)
         .where(F.col("next.timestamp") - F.col("timestamp") < HOUR_MS)
         .select("track", F.col("next.track").alias("next_track"))
         .where("track <> next_track")

@@ -210,3 +210,9 @@ def test_followed_by_moves_events_to_their_slices_once(spark):
     found = events.followed_by(plays.where("user is not null"), saves.where("user is not null"))
     assert [tuple(r) for r in found.collect()] == [("u", "b", 9, 10)]
     assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_events_count_once_as_next(spark):
+    log = spark.createDataFrame([("u", "a", 5), ("u", "a", 5), ("u", "b", 9), (None, "c", 9)], "user string, track string, timestamp bigint")
+    found = events.with_next(log, "user", ["timestamp", "track"], distinct=True).select("track", "next.track").collect()
+    assert sorted(map(tuple, found)) == [("a", "b"), ("b", None)]
