@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkrecipes.sources.interim import stored
+from sparkrecipes.sources.interim import stored, stored_narrow
 
-__all__ = ["let", "stored"]
+__all__ = ["let", "stored", "stored_narrow"]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from sparkrecipes.llm.arrays import PUNCTUATION, mix, parts, windows, word_hashes, word_places
-from sparkrecipes.llm.common import stored
+from sparkrecipes.llm.common import stored, stored_narrow
 from sparkrecipes.llm.components import connected_groups
 from sparkrecipes.session import work_folder
 
@@ -36,6 +36,8 @@ TUPLE = 4
 SLOTS = 1 << 20
 # A text is sent once for so many others that it is compared with.
 TOGETHER = 256
+# A quick round is worth another one if it links one in so many pairs.
+WORTHWHILE = 100
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -301,8 +303,8 @@ def near_duplicate_classes(
     Equal texts are compared once. Each text is first compared with the
     likeliest original among those it agrees with. Later rounds compare
     only texts of different groups: with the other originals, and with those
-    next to them in the order of their sketches, until a round finds no new
-    link; then with those next to them by length among texts with the same
+    next to them in the order of their sketches, until a round finds few new
+    links; then with those next to them by length among texts with the same
     rare shingle. The work so far follows the number of texts, not of pairs.
     The last round compares all texts that are still in different groups and
     could be similar enough by their rarest shingles, so no link is missed.
@@ -335,18 +337,20 @@ def near_duplicate_classes(
         .agg(F.min("row").alias("row"), F.first("sketch").alias("sketch"), F.first("length").alias("length")),
         "near-duplicates",
     )
+    n_texts = distinct.count()
     sketched = distinct.select("row", "length", F.posexplode("sketch").alias("k", "tuple"))
     shared = sketched.groupBy("tuple").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    waiting = stored(sketched.join(shared, "tuple"), "near-duplicates")
+    waiting = stored_narrow(sketched.join(shared, "tuple"), "near-duplicates", HASHES * n_texts)
     # Texts that agree with many others are the likeliest originals.
     weight = waiting.groupBy("row").agg(F.sum("n").alias("weight"))
     likeliest = waiting.join(weight, "row").groupBy("tuple").agg(F.max(F.struct("weight", "row", "length")).alias("likeliest"))
-    originals = stored(
+    originals = stored_narrow(
         waiting.join(likeliest, "tuple")
         .where((F.col("row") != F.col("likeliest.row")) & _alike_in_length("length", "likeliest.length", least))
         .groupBy(F.col("row").alias("a"), F.col("likeliest.row").alias("b"))
         .agg(F.count(F.lit(1)).alias("agreed")),
         "near-duplicates",
+        HASHES * n_texts,
     )
     table = f"near_duplicate_texts_{uuid.uuid4().hex}"
     texts = _bucketed(
@@ -355,17 +359,17 @@ def near_duplicate_classes(
         table,
     )
     rarest = stored(_by_rarest(texts, least), "near-duplicates")
-    first = stored(originals.groupBy("a").agg(F.max(F.struct("agreed", "b"))["b"].alias("b")), "near-duplicates")
+    likely = originals.groupBy("a").agg(F.max(F.struct("agreed", "b"))["b"].alias("b"))
+    first = stored_narrow(likely, "near-duplicates", n_texts)
     links = stored(_compared(first, texts, least), "near-duplicates")
     done = originals.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    turn, ways = 0, ["sketches", "neighbours", "all"]
+    turn, ways, linked = 0, ["sketches", "neighbours", "all"], True
     while ways:
         turn += 1
-        groups = connected_groups(links)
-        grouped = stored(
-            distinct.select("row").join(groups, "row", "left").select("row", F.coalesce("group", "row").alias("group")),
-            "near-duplicates",
-        )
+        if linked:
+            groups = connected_groups(links)
+            of_row = distinct.select("row").join(groups, "row", "left").select("row", F.coalesce("group", "row").alias("group"))
+            grouped = stored_narrow(of_row, "near-duplicates", n_texts)
         of_tuple = (waiting if ways[0] == "sketches" else rarest).join(grouped, "row")
         several = of_tuple.groupBy("tuple").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
         several = of_tuple.join(several.select("tuple"), "tuple")
@@ -384,13 +388,19 @@ def near_duplicate_classes(
             group_b = grouped.select(F.col("row").alias("b"), F.col("group").alias("group_b"))
             apart = originals.join(group_a, "a").join(group_b, "b").where("group_a != group_b")
             pairs = pairs.union(apart.select("a", "b").join(first, ["a", "b"], "left_anti"))
-        pairs = stored(pairs, "near-duplicates")
+        if ways[0] == "all":
+            pairs = stored(pairs, "near-duplicates")
+        else:
+            pairs = stored_narrow(pairs, "near-duplicates", HASHES * n_texts)
         alike = stored(_compared(pairs, texts, least), "near-duplicates")
         links = links.union(alike)
         done = done.union(pairs)
-        if ways[0] == "all" or alike.isEmpty():
+        n_alike = alike.count()
+        linked = n_alike > 0
+        if ways[0] == "all" or n_alike * WORTHWHILE <= pairs.count():
             ways = ways[1:]
-    groups = connected_groups(links)
+    if linked:
+        groups = connected_groups(links)
     docs.sparkSession.sql(f"DROP TABLE {table}")
     groups = groups.withColumnRenamed("row", "same")
     of_text = distinct.select("h1", "h2", F.col("row").alias("same"))

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 
 from sparkrecipes.session import work_folder
 
+# Rows of a few numbers that are worth a file of their own.
+ROWS_A_FILE = 500_000
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """`df` written to the shared work folder and read back.
@@ -22,6 +25,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_narrow(df: DataFrame, job: str, rows: int) -> DataFrame:
+    """`df`, of a few numbers a row and about `rows` rows, stored in as many
+    files as these need, and at least one for every core.
+
+    Creating a small file takes longer than filling it, so steps over few rows
+    would otherwise cost in proportion to the number of shuffle partitions.
+    """
+    files = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_A_FILE))
+    return stored(df.coalesce(files), job)
+
+
 @contextmanager
 def stored_by_key(df: DataFrame, job: str, *keys: str) -> Iterator[DataFrame]:
     """`df` stored in buckets by `keys`, for several joins on just these.

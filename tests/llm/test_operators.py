@@ -21,6 +21,7 @@ from sparkrecipes.llm import (
     suffix_tree_model,
     token_counts,
 )
+from sparkrecipes.llm.components import connected_groups
 from sparkrecipes.llm.fm_index import FIRST, FmIndex
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, row string"
@@ -300,3 +301,18 @@ def test_copies_take_no_place_in_the_language_samples(spark):
     texts = [prose(20, i) for i in range(30)]
     samples = lambda some: language.language_samples(docs(spark, some, lang=["aa"] * len(some)), texts=10)
     assert samples([t for t in texts for _ in range(20)]) == samples(texts)
+
+
+def test_groups_of_few_rows_take_few_files(spark):
+    links = spark.range(300).select((F.col("id") * 2).alias("a"), (F.col("id") * 2 + 1).alias("b"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        groups = connected_groups(links)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {r["row"]: r["group"] for r in groups.collect()} == {i: i - i % 2 for i in range(600)}
+    assert len(groups.inputFiles()) <= spark.sparkContext.defaultParallelism
