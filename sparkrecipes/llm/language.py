@@ -58,7 +58,8 @@ class _Parser:
         return np.where(steps > 0, self.codes[np.maximum(steps - 1, 0)], 0)
 
 
-@lru_cache(maxsize=2)
+# Their tables take tens of megabytes, which a worker keeps between tasks.
+@lru_cache(maxsize=1)
 def _parsers(samples: tuple[tuple[str, bytes], ...]) -> list[_Parser]:
     return [_Parser(sample) for _, sample in samples]
 

@@ -1,8 +1,10 @@
 """The corpus operators on small hand-made rows, odd ones included, against
 plain Python versions of the same rules. All texts are made up for the tests."""
 
+import gc
 import random
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -316,3 +318,10 @@ def test_groups_of_few_rows_take_few_files(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert {r["row"]: r["group"] for r in groups.collect()} == {i: i - i % 2 for i in range(600)}
     assert len(groups.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
+def test_only_the_last_samples_tables_are_kept():
+    known = weakref.ref(language._parsers((("aa", b"abc"),))[0])
+    language._parsers((("bb", b"xyz"),))
+    gc.collect()
+    assert known() is None
